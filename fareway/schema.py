@@ -155,3 +155,27 @@ STAGING_RENAMES = {
     "PULocationID": "pickup_location_id",
     "DOLocationID": "dropoff_location_id",
 }
+
+
+def _field(name: str) -> T.StructField:
+    return T.StructField(name, _DERIVED_TYPES[name])
+
+
+_DERIVED_TYPES = {
+    "trip_duration_minutes": T.DoubleType(),
+    "speed_mph": T.DoubleType(),
+    "total_amount_per_mile": T.DoubleType(),
+    "pickup_hour": T.IntegerType(),
+    "pickup_day_of_week": T.IntegerType(),
+    "is_weekend": T.BooleanType(),
+    "pickup_year": T.IntegerType(),
+    "pickup_month": T.IntegerType(),
+    "avg_fare_this_hour": T.DoubleType(),
+    "trip_count_this_hour": T.LongType(),
+}
+
+# A silver row: the source row, the derived columns and the hour context.
+SILVER_SCHEMA = T.StructType(
+    list(SOURCE_SCHEMA.fields) + [_field(n) for n in DERIVED_COLUMNS + HOUR_WINDOW_COLUMNS]
+)
+SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
