@@ -39,6 +39,9 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
             raise RuntimeError(f"{name} is a managed table; refusing to replace its data")
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # The catalog tracks partitions of file tables; register the ones on disk.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def _counts(spark: SparkSession, entries: list[tuple[str, DataFrame, str | None]]) -> DataFrame:

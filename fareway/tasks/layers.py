@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareway.functions.columns import file_period, month_index
 from fareway.operators import cleaning, reconcile, summaries
 from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange
-from fareway.plans import silver, watermark
+from fareway.plans import refresh, silver, watermark
 from fareway.plans.bronze import add_lineage, ingest_bronze
 from fareway.plans.gold import build_gold
 from fareway.plans.lake import Lake
@@ -251,3 +251,18 @@ def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.lit(100.0) * F.col("rows") / F.col("file_rows")).alias("reject_pct"),
         )
     )
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, gate_policy: str = "hold_failed"
+) -> DataFrame:
+    """Run the whole chain on a fresh lake seeded with the folder's bookmark
+    history; returns the run log. See ``fareway.plans.refresh``."""
+    lake = lake or Lake.fresh(spark, "refresh")
+    return refresh.full_refresh(
+        spark,
+        trip_table_sources(data_dir),
+        lake,
+        marks=common.load_marks(spark, data_dir),
+        gate_policy=gate_policy,
+    )

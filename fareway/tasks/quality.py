@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators import profiling, quality, summaries
 from fareway.operators.quality import Rule
+from fareway.plans.refresh import QualityGateError
 from fareway.schema import TRIP_TABLES
 from fareway.sources import landing
 from fareway.sources.trips import landed_rows, read_layout
@@ -60,10 +61,6 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_gate(summary)
 
 
-class QualityGateError(RuntimeError):
-    """Raised when the landed files must not be loaded."""
-
-
 def enforce_gate(gate: DataFrame) -> None:
     """Raise ``QualityGateError`` unless the gate's one row says it passed."""
     row = gate.first()
