@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 from fareway.schema import SOURCE_SCHEMA
 
 
+def _is_nan(col: str) -> str:
+    # A text test: DuckDB may fold isnan() to false from Parquet statistics.
+    return f"CAST({col} AS VARCHAR) IN ('nan', '-nan')"
+
+
 def _source_select(table: str, present: set[str]) -> str:
     cols = []
     for f in SOURCE_SCHEMA.fields:
@@ -22,7 +27,7 @@ def _source_select(table: str, present: set[str]) -> str:
             kind = "DOUBLE" if isinstance(f.dataType, T.DoubleType) else "VARCHAR"
             cols.append(f"CAST(NULL AS {kind}) AS {n}")
         elif isinstance(f.dataType, T.DoubleType):
-            cols.append(f"CASE WHEN isnan(CAST({n} AS DOUBLE)) THEN NULL ELSE CAST({n} AS DOUBLE) END AS {n}")
+            cols.append(f"CASE WHEN {_is_nan(n)} THEN NULL ELSE CAST({n} AS DOUBLE) END AS {n}")
         elif isinstance(f.dataType, T.LongType):
             cols.append(f"CAST({n} AS BIGINT) AS {n}")
         else:
@@ -250,8 +255,11 @@ SELECT COUNT(*) AS files_checked, COUNT(*) FILTER (WHERE NOT passed) AS files_fa
        COALESCE(list(file_name ORDER BY file_name) FILTER (WHERE NOT passed), []::VARCHAR[]) AS failed_files
 FROM summ"""
 
-COLUMN_RULE_CHECK_SQL = """
-WITH v AS (SELECT CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS x FROM trip_records),
+COLUMN_RULE_CHECK_SQL = (
+    "WITH v AS (SELECT CASE WHEN "
+    + _is_nan("passenger_count")
+    + " THEN NULL ELSE passenger_count END AS x FROM trip_records),"
+) + """
 c AS (SELECT COUNT(x) AS checked_rows, COUNT(*) FILTER (WHERE x BETWEEN 1 AND 9) AS passing_rows FROM v)
 SELECT checked_rows, passing_rows,
        CASE WHEN checked_rows = 0 THEN NULL ELSE passing_rows / checked_rows END AS share,

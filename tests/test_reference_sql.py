@@ -39,7 +39,7 @@ def task(name: str):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_task_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
