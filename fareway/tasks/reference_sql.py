@@ -505,6 +505,51 @@ UNION ALL SELECT 'fct_hourly_summary',
 UNION ALL SELECT 'dim_time', 24
 UNION ALL SELECT 'dim_payment', 6"""
 
+_CHARGES = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "airport_fee", "cbd_congestion_fee", "total_amount",
+)
+
+SURCHARGE_BREAKDOWN_BY_MONTH_SQL = _with(*_CHAIN) + f"""
+SELECT {_LABEL} AS month, COUNT(*) AS trips,
+       {", ".join(f"round(COALESCE(SUM({c}), 0), 2) AS {c}" for c in _CHARGES)},
+       round(100.0 * (COALESCE(SUM(total_amount), 0) - COALESCE(SUM(fare_amount), 0))
+             / NULLIF(SUM(total_amount), 0), 2) AS non_fare_pct
+FROM clean GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month"""
+
+RATE_CODE_SUMMARY_SQL = _with(*_CHAIN) + """
+SELECT rate_code,
+       CASE WHEN rate_code IS NULL THEN 'Missing' WHEN rate_code = 1 THEN 'Standard rate'
+            WHEN rate_code = 2 THEN 'JFK' WHEN rate_code = 3 THEN 'Newark'
+            WHEN rate_code = 4 THEN 'Nassau or Westchester' WHEN rate_code = 5 THEN 'Negotiated fare'
+            WHEN rate_code = 6 THEN 'Group ride' WHEN rate_code = 99 THEN 'Unknown' ELSE 'Other' END
+         AS rate_label,
+       COUNT(*) AS trips, round(AVG(fare_amount), 2) AS avg_fare,
+       round(AVG(trip_distance), 2) AS avg_distance,
+       round(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS trip_pct
+FROM (SELECT CAST(trunc(RatecodeID) AS BIGINT) AS rate_code, fare_amount, trip_distance FROM clean)
+GROUP BY rate_code ORDER BY rate_code NULLS LAST"""
+
+VENDOR_MONTH_SUMMARY_SQL = _with(SOURCE_ROWS_CTE, FEATURES_CTE) + f"""
+, v AS (SELECT VendorID, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+               CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
+               COALESCE({_RULES_NO_RANGE} AND {_RANGE}, false) AS ok, total_amount
+        FROM feat)
+SELECT VendorID, pickup_year, pickup_month, COUNT(*) AS raw_rows,
+       COUNT(*) FILTER (WHERE ok) AS clean_rows, COUNT(*) FILTER (WHERE NOT ok) AS dropped_rows,
+       round(100.0 * COUNT(*) FILTER (WHERE NOT ok) / COUNT(*), 2) AS dropped_pct,
+       round(COALESCE(SUM(total_amount) FILTER (WHERE ok), 0), 2) AS clean_revenue
+FROM v GROUP BY ALL ORDER BY VendorID, pickup_year NULLS LAST, pickup_month NULLS LAST"""
+
+STORE_AND_FORWARD_SHARE_SQL = _with(SOURCE_ROWS_CTE) + """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, VendorID, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE upper(trim(store_and_fwd_flag)) = 'Y') AS stored_trips,
+       COUNT(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS flag_missing,
+       round(100.0 * COUNT(*) FILTER (WHERE upper(trim(store_and_fwd_flag)) = 'Y') / COUNT(*), 2)
+         AS stored_pct
+FROM src GROUP BY ALL ORDER BY pickup_year NULLS LAST, pickup_month NULLS LAST, VendorID"""
+
 # Task name -> reference SQL.
 REFERENCE_SQL = {
     "trips_unified": TRIPS_UNIFIED_SQL,
@@ -560,4 +605,8 @@ REFERENCE_SQL = {
     "layer_reconciliation": LAYER_RECONCILIATION_SQL,
     "model_build": MODEL_BUILD_SQL,
     "warehouse_publish": WAREHOUSE_PUBLISH_SQL,
+    "surcharge_breakdown_by_month": SURCHARGE_BREAKDOWN_BY_MONTH_SQL,
+    "rate_code_summary": RATE_CODE_SUMMARY_SQL,
+    "vendor_month_summary": VENDOR_MONTH_SUMMARY_SQL,
+    "store_and_forward_share": STORE_AND_FORWARD_SHARE_SQL,
 }

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import reports, summaries
+from fareway.operators import cleaning, feed_reports, reports, summaries
+from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.tasks import common
 
 
@@ -111,3 +112,25 @@ def busiest_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_weighted_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, month and weekday: per-trip means next to trips and revenue."""
     return summaries.trip_weighted_daily_summary(common.clean(spark, data_dir))
+
+
+def surcharge_breakdown_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the total of every charge next to the fare."""
+    return feed_reports.surcharge_breakdown_by_month(common.clean(spark, data_dir))
+
+
+def rate_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare and mean distance per rate code."""
+    return feed_reports.rate_code_summary(common.clean(spark, data_dir))
+
+
+def vendor_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clean rows, dropped rows and revenue per vendor and month."""
+    return feed_reports.vendor_month_summary(
+        common.source_rows(spark, data_dir), cleaning.clean_predicate(DEFAULT_RANGE)
+    )
+
+
+def store_and_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips held in the vehicle before sending, per month and vendor."""
+    return feed_reports.store_and_forward_share(common.source_rows(spark, data_dir))

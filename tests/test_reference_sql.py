@@ -29,6 +29,10 @@ ORDERED = {
     "slowest_hours",
     "fastest_hours",
     "payment_summary",
+    "surcharge_breakdown_by_month",
+    "rate_code_summary",
+    "vendor_month_summary",
+    "store_and_forward_share",
 }
 
 
