@@ -183,3 +183,46 @@ def store_and_forward_share(source: DataFrame) -> DataFrame:
             F.col("pickup_year").asc_nulls_last(), F.col("pickup_month").asc_nulls_last(), "VendorID"
         )
     )
+
+
+# Largest gap, in currency units, between a total and the sum of its charges
+# that still counts as equal: half a cent, well above rounding noise of
+# double arithmetic and below the smallest real difference of one cent.
+CENT_TOLERANCE = 0.005
+
+
+def charge_mismatch_by_file(source: DataFrame) -> DataFrame:
+    """Per landed file, rows whose total is not the sum of their charges.
+
+    The charges are every column of ``CHARGE_COLUMNS`` but the total; one a
+    row does not carry counts as 0. Rows without a total form
+    ``total_missing`` and are not judged. ``mismatch_pct`` is the share of
+    judged rows that disagree, and ``net_gap`` the sum of total minus
+    charges over those rows, so a feed that leaves out a charge shows a
+    negative gap and one that adds an unlisted charge a positive one.
+    """
+    charges = F.lit(0.0)
+    for c in CHARGE_COLUMNS[:-1]:
+        charges = charges + F.coalesce(F.col(c), F.lit(0.0))
+    gap = F.col("total_amount") - charges
+    return (
+        source.withColumn("_gap", gap)
+        .withColumn("_mismatch", F.abs(F.col("_gap")) > F.lit(CENT_TOLERANCE))
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            _flag_count(F.col("total_amount").isNull()).alias("total_missing"),
+            _flag_count(F.col("_mismatch")).alias("mismatched_rows"),
+            F.count("total_amount").alias("_judged"),
+            F.sum(F.when(F.col("_mismatch"), F.col("_gap"))).alias("_net_gap"),
+        )
+        .select(
+            "file_name",
+            "rows",
+            "total_missing",
+            "mismatched_rows",
+            _pct(F.col("mismatched_rows"), F.col("_judged")).alias("mismatch_pct"),
+            round_half_away(F.coalesce(F.col("_net_gap"), F.lit(0.0)), 2).alias("net_gap"),
+        )
+        .orderBy("file_name")
+    )

@@ -550,6 +550,16 @@ SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
          AS stored_pct
 FROM src GROUP BY ALL ORDER BY pickup_year NULLS LAST, pickup_month NULLS LAST, VendorID"""
 
+CHARGE_MISMATCH_BY_FILE_SQL = _with(SOURCE_ROWS_CTE) + f"""
+, g AS (SELECT file_name, total_amount,
+               total_amount - ({" + ".join(f"COALESCE({c}, 0)" for c in _CHARGES[:-1])}) AS gap FROM src)
+SELECT file_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE total_amount IS NULL) AS total_missing,
+       COUNT(*) FILTER (WHERE abs(gap) > 0.005) AS mismatched_rows,
+       round(100.0 * COUNT(*) FILTER (WHERE abs(gap) > 0.005) / NULLIF(COUNT(total_amount), 0), 2)
+         AS mismatch_pct,
+       round(COALESCE(SUM(gap) FILTER (WHERE abs(gap) > 0.005), 0), 2) AS net_gap
+FROM g GROUP BY file_name ORDER BY file_name"""
+
 # Task name -> reference SQL.
 REFERENCE_SQL = {
     "trips_unified": TRIPS_UNIFIED_SQL,
@@ -609,4 +619,5 @@ REFERENCE_SQL = {
     "rate_code_summary": RATE_CODE_SUMMARY_SQL,
     "vendor_month_summary": VENDOR_MONTH_SUMMARY_SQL,
     "store_and_forward_share": STORE_AND_FORWARD_SHARE_SQL,
+    "charge_mismatch_by_file": CHARGE_MISMATCH_BY_FILE_SQL,
 }

@@ -134,3 +134,8 @@ def vendor_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_and_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of trips held in the vehicle before sending, per month and vendor."""
     return feed_reports.store_and_forward_share(common.source_rows(spark, data_dir))
+
+
+def charge_mismatch_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, rows whose total differs from the sum of their charges."""
+    return feed_reports.charge_mismatch_by_file(common.source_rows(spark, data_dir))

@@ -100,3 +100,23 @@ def test_store_and_forward_share_counts_flags_and_missing_ones(spark):
     ]
     out = [tuple(r) for r in feed_reports.store_and_forward_share(frame(spark, rows)).collect()]
     assert out == [(2023, 2, 1, 5, 3, 1, 60.0), (2023, 2, 2, 1, 0, 0, 0.0)]
+
+
+def test_charge_mismatch_flags_totals_that_are_not_the_sum_of_charges(spark):
+    # The base trip's charges sum to 28.0.
+    rows = [
+        trip(total_amount=28.0),
+        trip(total_amount=28.004),  # within half a cent: equal
+        trip(total_amount=27.0),  # one charge short by 1.0
+        trip(total_amount=None),  # not judged
+        # Missing optional block: absent charges count as 0.
+        trip(congestion_surcharge=None, airport_fee=None, total_amount=25.5),
+        # Refund of the congestion-zone fee included in the total.
+        trip(cbd_congestion_fee=-0.75, total_amount=27.25),
+        trip(file_name="yellow_tripdata_2023-03.parquet", fare_amount=None, total_amount=8.0),
+    ]
+    out = [tuple(r) for r in feed_reports.charge_mismatch_by_file(frame(spark, rows)).collect()]
+    assert out == [
+        ("yellow_tripdata_2023-02.parquet", 6, 1, 1, 20.0, -1.0),
+        ("yellow_tripdata_2023-03.parquet", 1, 0, 0, 0.0, 0.0),
+    ]

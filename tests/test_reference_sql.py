@@ -33,6 +33,7 @@ ORDERED = {
     "rate_code_summary",
     "vendor_month_summary",
     "store_and_forward_share",
+    "charge_mismatch_by_file",
 }
 
 
