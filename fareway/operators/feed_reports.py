@@ -44,6 +44,8 @@ RATE_CODE_LABELS = {
     6: "Group ride",
     99: "Unknown",
 }
+RATE_CODE_JFK = 2
+RATE_CODE_NEWARK = 3
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -226,3 +228,41 @@ def charge_mismatch_by_file(source: DataFrame) -> DataFrame:
         )
         .orderBy("file_name")
     )
+
+
+def airport_trips_by_month(clean: DataFrame) -> DataFrame:
+    """Per pickup month of clean trips, how many involve an airport.
+
+    ``airport_pickups`` paid the airport pickup fee (a positive
+    ``airport_fee``); ``jfk_flat_rate_trips`` and ``newark_trips`` carry
+    those rate codes. Mean fare and distance are given for the airport
+    pickups and, for comparison, the mean fare of every other trip; a mean
+    with no trips to average is NULL.
+    """
+    at_airport = F.col("_airport")
+    rate = F.col("RatecodeID")
+    return (
+        clean.withColumn("_airport", F.coalesce(F.col("airport_fee") > 0, F.lit(False)))
+        .groupBy("pickup_year", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            _flag_count(at_airport).alias("airport_pickups"),
+            _flag_count(rate == RATE_CODE_JFK).alias("jfk_flat_rate_trips"),
+            _flag_count(rate == RATE_CODE_NEWARK).alias("newark_trips"),
+            F.avg(F.when(at_airport, F.col("fare_amount"))).alias("_airport_fare"),
+            F.avg(F.when(at_airport, F.col("trip_distance"))).alias("_airport_distance"),
+            F.avg(F.when(~at_airport, F.col("fare_amount"))).alias("_other_fare"),
+        )
+        .orderBy("pickup_year", "pickup_month")
+        .select(
+            month_label("pickup_year", "pickup_month").alias("month"),
+            "trips",
+            "airport_pickups",
+            _pct(F.col("airport_pickups"), F.col("trips")).alias("airport_pickup_pct"),
+            "jfk_flat_rate_trips",
+            "newark_trips",
+            round_half_away("_airport_fare", 2).alias("airport_avg_fare"),
+            round_half_away("_airport_distance", 2).alias("airport_avg_distance"),
+            round_half_away("_other_fare", 2).alias("other_avg_fare"),
+        )
+    )

@@ -560,6 +560,18 @@ SELECT file_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE total_amount IS NULL)
        round(COALESCE(SUM(gap) FILTER (WHERE abs(gap) > 0.005), 0), 2) AS net_gap
 FROM g GROUP BY file_name ORDER BY file_name"""
 
+AIRPORT_TRIPS_BY_MONTH_SQL = _with(*_CHAIN) + f"""
+, a AS (SELECT *, COALESCE(airport_fee > 0, false) AS at_airport FROM clean)
+SELECT {_LABEL} AS month, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE at_airport) AS airport_pickups,
+       round(100.0 * COUNT(*) FILTER (WHERE at_airport) / COUNT(*), 2) AS airport_pickup_pct,
+       COUNT(*) FILTER (WHERE RatecodeID = 2) AS jfk_flat_rate_trips,
+       COUNT(*) FILTER (WHERE RatecodeID = 3) AS newark_trips,
+       round(AVG(fare_amount) FILTER (WHERE at_airport), 2) AS airport_avg_fare,
+       round(AVG(trip_distance) FILTER (WHERE at_airport), 2) AS airport_avg_distance,
+       round(AVG(fare_amount) FILTER (WHERE NOT at_airport), 2) AS other_avg_fare
+FROM a GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month"""
+
 # Task name -> reference SQL.
 REFERENCE_SQL = {
     "trips_unified": TRIPS_UNIFIED_SQL,
@@ -620,4 +632,5 @@ REFERENCE_SQL = {
     "vendor_month_summary": VENDOR_MONTH_SUMMARY_SQL,
     "store_and_forward_share": STORE_AND_FORWARD_SHARE_SQL,
     "charge_mismatch_by_file": CHARGE_MISMATCH_BY_FILE_SQL,
+    "airport_trips_by_month": AIRPORT_TRIPS_BY_MONTH_SQL,
 }

@@ -139,3 +139,8 @@ def store_and_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_mismatch_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, rows whose total differs from the sum of their charges."""
     return feed_reports.charge_mismatch_by_file(common.source_rows(spark, data_dir))
+
+
+def airport_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, airport pickups and airport rate-code trips with their fares."""
+    return feed_reports.airport_trips_by_month(common.clean(spark, data_dir))

@@ -120,3 +120,25 @@ def test_charge_mismatch_flags_totals_that_are_not_the_sum_of_charges(spark):
         ("yellow_tripdata_2023-02.parquet", 6, 1, 1, 20.0, -1.0),
         ("yellow_tripdata_2023-03.parquet", 1, 0, 0, 0.0, 0.0),
     ]
+
+
+def test_airport_trips_count_fee_payers_and_rate_codes(spark):
+    rows = [
+        trip(airport_fee=1.75, fare_amount=70.0, trip_distance=17.0, RatecodeID=2.0),
+        trip(airport_fee=1.75, fare_amount=40.0, trip_distance=9.0),
+        trip(airport_fee=-1.75),  # refunded fee: not an airport pickup
+        trip(airport_fee=None, RatecodeID=None),  # optional block missing
+        trip(RatecodeID=3.0, fare_amount=30.0),
+        # Dropped by cleaning: must not count.
+        trip(airport_fee=1.75, passenger_count=0.0),
+        trip(
+            tpep_pickup_datetime=T(2023, 3, 1, 9),
+            tpep_dropoff_datetime=T(2023, 3, 1, 9, 20),
+        ),
+    ]
+    clean = cleaning.clean_trips(frame(spark, rows))
+    out = [tuple(r) for r in feed_reports.airport_trips_by_month(clean).collect()]
+    assert out == [
+        ("2023-02", 5, 2, 40.0, 1, 1, 55.0, 13.0, round(70.0 / 3, 2)),
+        ("2023-03", 1, 0, 0.0, 0, 0, None, None, 20.0),
+    ]

@@ -34,6 +34,7 @@ ORDERED = {
     "vendor_month_summary",
     "store_and_forward_share",
     "charge_mismatch_by_file",
+    "airport_trips_by_month",
 }
 
 
