@@ -70,8 +70,17 @@ def amount_per_mile(total: Column | str, distance: Column | str) -> Column:
 
 
 def round_half_away(c: Column | str, scale: int) -> Column:
-    """Round to ``scale`` decimals, halves away from zero."""
-    return F.round(_col(c), scale)
+    """Round to ``scale`` decimals, halves away from zero.
+
+    The value is scaled by ``10**scale`` before rounding, as report SQL
+    engines round doubles: a mean such as 1.715, whose nearest double lies
+    just below the half, scales to exactly 171.5 and rounds up to 1.72,
+    where rounding the double's exact binary value would give 1.71.
+    """
+    if scale <= 0:
+        return F.round(_col(c), scale)
+    factor = F.lit(10.0**scale)
+    return F.round(_col(c) * factor) / factor
 
 
 def round_half_even(c: Column | str, scale: int) -> Column:

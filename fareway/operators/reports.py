@@ -8,7 +8,7 @@ weights, as the published dashboard does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.columns import (
@@ -254,3 +254,70 @@ def solo_vs_group(facts: DataFrame) -> DataFrame:
         .agg(F.count_if(pc == 1).alias("solo_trips"), F.count_if(pc >= 2).alias("group_trips"))
         .orderBy("pickup_hour")
     )
+
+
+def tips_by_pickup_location(facts: DataFrame, card_code: int = 1) -> DataFrame:
+    """Per pickup location, card-paid trips with their mean tip and tip percent.
+
+    Only card payments record tips, so other trips are left out; a location
+    with no card trips has no row.
+    """
+    return (
+        facts.where(F.col("payment_type") == card_code)
+        .groupBy("PULocationID")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
+            round_half_away(F.avg("tip_amount"), 2).alias("avg_tip"),
+            round_half_away(_tip_share(), 1).alias("tip_pct"),
+        )
+        .orderBy("PULocationID")
+    )
+
+
+# Trip-length bands in miles: (lowest distance, label); each band runs up to
+# the next one's lowest distance, and the last is open.
+DISTANCE_BANDS = [
+    (0.0, "under 1 mi"),
+    (1.0, "1-3 mi"),
+    (3.0, "3-10 mi"),
+    (10.0, "10 mi and over"),
+]
+
+
+def trip_length_bands(facts: DataFrame) -> DataFrame:
+    """Per pickup month and trip-length band: trips, share and fares.
+
+    ``trip_pct`` is the band's share of the month's trips and
+    ``fare_per_mile`` the band's total fare over its total distance.
+    """
+    d = F.col("trip_distance")
+    order = F.lit(0)
+    for i, (low, _) in enumerate(DISTANCE_BANDS[1:], start=1):
+        order = F.when(d >= low, F.lit(i)).otherwise(order)
+    labels = F.array(*[F.lit(name) for _, name in DISTANCE_BANDS])
+    per_band = (
+        facts.groupBy("pickup_year", "pickup_month", order.alias("_band"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").alias("_fare"),
+            F.try_divide(F.sum("fare_amount"), F.sum("trip_distance")).alias("_per_mile"),
+            F.avg("trip_duration_minutes").alias("_duration"),
+        )
+    )
+    # At most one row per band reaches this window, never a trip.
+    month = Window.partitionBy("pickup_year", "pickup_month")
+    share = F.lit(100.0) * F.col("trips") / F.sum("trips").over(month)
+    return (
+        per_band.withColumn("trip_pct", round_half_away(share, 2))
+        .orderBy("pickup_year", "pickup_month", "_band")
+        .select(
+            month_label("pickup_year", "pickup_month").alias("month"),
+            F.element_at(labels, F.col("_band") + 1).alias("distance_band"),
+            "trips",
+            "trip_pct",
+            round_half_away("_fare", 2).alias("avg_fare"),
+            round_half_away("_per_mile", 2).alias("fare_per_mile"),
+            round_half_away("_duration", 1).alias("avg_duration"),
+        )
+    )

@@ -572,6 +572,26 @@ SELECT {_LABEL} AS month, COUNT(*) AS trips,
        round(AVG(fare_amount) FILTER (WHERE NOT at_airport), 2) AS other_avg_fare
 FROM a GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month"""
 
+TIPS_BY_PICKUP_LOCATION_SQL = _with(*_CHAIN) + """
+SELECT PULocationID, COUNT(*) AS trip_count, round(AVG(fare_amount), 2) AS avg_fare,
+       round(AVG(tip_amount), 2) AS avg_tip,
+       round(100 * AVG(tip_amount / NULLIF(fare_amount, 0)), 1) AS tip_pct
+FROM clean WHERE payment_type = 1 GROUP BY PULocationID ORDER BY PULocationID"""
+
+TRIP_LENGTH_BANDS_SQL = _with(*_CHAIN) + f"""
+, b AS (SELECT pickup_year, pickup_month, fare_amount, trip_distance, trip_duration_minutes,
+               CASE WHEN trip_distance >= 10 THEN 3 WHEN trip_distance >= 3 THEN 2
+                    WHEN trip_distance >= 1 THEN 1 ELSE 0 END AS band FROM clean)
+SELECT {_LABEL} AS month,
+       ['under 1 mi', '1-3 mi', '3-10 mi', '10 mi and over'][band + 1] AS distance_band,
+       COUNT(*) AS trips,
+       round(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY pickup_year, pickup_month), 2)
+         AS trip_pct,
+       round(AVG(fare_amount), 2) AS avg_fare,
+       round(SUM(fare_amount) / NULLIF(SUM(trip_distance), 0), 2) AS fare_per_mile,
+       round(AVG(trip_duration_minutes), 1) AS avg_duration
+FROM b GROUP BY pickup_year, pickup_month, band ORDER BY pickup_year, pickup_month, band"""
+
 # Task name -> reference SQL.
 REFERENCE_SQL = {
     "trips_unified": TRIPS_UNIFIED_SQL,
@@ -633,4 +653,6 @@ REFERENCE_SQL = {
     "store_and_forward_share": STORE_AND_FORWARD_SHARE_SQL,
     "charge_mismatch_by_file": CHARGE_MISMATCH_BY_FILE_SQL,
     "airport_trips_by_month": AIRPORT_TRIPS_BY_MONTH_SQL,
+    "tips_by_pickup_location": TIPS_BY_PICKUP_LOCATION_SQL,
+    "trip_length_bands": TRIP_LENGTH_BANDS_SQL,
 }

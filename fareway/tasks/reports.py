@@ -144,3 +144,13 @@ def charge_mismatch_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, airport pickups and airport rate-code trips with their fares."""
     return feed_reports.airport_trips_by_month(common.clean(spark, data_dir))
+
+
+def tips_by_pickup_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card trips, mean tip and tip percent per pickup location."""
+    return reports.tips_by_pickup_location(common.facts(spark, data_dir))
+
+
+def trip_length_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, share, mean fare and fare per mile per month and distance band."""
+    return reports.trip_length_bands(common.facts(spark, data_dir))

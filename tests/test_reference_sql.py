@@ -35,6 +35,8 @@ ORDERED = {
     "store_and_forward_share",
     "charge_mismatch_by_file",
     "airport_trips_by_month",
+    "tips_by_pickup_location",
+    "trip_length_bands",
 }
 
 

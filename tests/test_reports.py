@@ -95,3 +95,43 @@ def test_slowest_and_fastest_break_ties_by_hour(spark):
     )
     assert [r.pickup_hour for r in reports.slowest_hours(df).collect()] == [1, 3, 5, 7, 0]
     assert [r.pickup_hour for r in reports.fastest_hours(df).collect()] == [0, 2, 4, 6, 1]
+
+
+def test_tips_by_pickup_location_keeps_card_trips_only(spark):
+    rows = [
+        trip(PULocationID=132, tip_amount=10.0, fare_amount=50.0),
+        trip(PULocationID=132, tip_amount=0.0, fare_amount=50.0),
+        trip(PULocationID=132, payment_type=2, tip_amount=0.0),  # cash: tip not recorded
+        trip(PULocationID=7, tip_amount=4.0),
+        trip(PULocationID=7, tip_amount=4.0),  # repeated row: both count
+        trip(PULocationID=99, payment_type=2),  # no card trips: no row
+        trip(PULocationID=7, fare_amount=0.0, tip_amount=5.0),  # dropped by cleaning
+    ]
+    facts, _, _ = _marts(spark, rows)
+    out = [tuple(r) for r in reports.tips_by_pickup_location(facts).collect()]
+    assert out == [(7, 2, 20.0, 4.0, 20.0), (132, 2, 50.0, 5.0, 10.0)]
+
+
+def test_trip_length_bands_split_at_band_edges(spark):
+    rows = [
+        trip(trip_distance=0.5, fare_amount=5.0),
+        trip(trip_distance=1.0, fare_amount=8.0),  # an edge opens the next band
+        trip(trip_distance=2.99, fare_amount=12.0),
+        trip(trip_distance=10.0, fare_amount=40.0),
+        trip(trip_distance=25.0, fare_amount=70.0),
+        trip(trip_distance=0.0),  # dropped by cleaning
+        trip(
+            tpep_pickup_datetime=T(2023, 3, 1, 9),
+            tpep_dropoff_datetime=T(2023, 3, 1, 9, 20),
+            trip_distance=4.0,
+            fare_amount=20.0,
+        ),
+    ]
+    facts, _, _ = _marts(spark, rows)
+    out = [tuple(r)[:6] for r in reports.trip_length_bands(facts).collect()]
+    assert out == [
+        ("2023-02", "under 1 mi", 1, 20.0, 5.0, 10.0),
+        ("2023-02", "1-3 mi", 2, 40.0, 10.0, round(20.0 / 3.99, 2)),
+        ("2023-02", "10 mi and over", 2, 40.0, 55.0, round(110.0 / 35.0, 2)),
+        ("2023-03", "3-10 mi", 1, 100.0, 20.0, 5.0),
+    ]
