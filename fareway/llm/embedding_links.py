@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.components import connected_components
+from fareway.llm.components import connected_components, roots
 from fareway.llm.workspace import Workspace
 
 COSINE = 0.95
@@ -35,20 +35,6 @@ BLOCK, PIECE = 4096, 512
 _BLOCK_SCHEMA = "block long, low array<double>, high array<double>, ids binary, copies binary, vectors binary, places binary"
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For nodes 0 to n - 1 with edges a-b, the smallest node of each one's component."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        for ends in (root[a], root[b], a, b):
-            np.minimum.at(new, ends, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _piece_edges(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges that connect what the true cells of ``near`` connect: rows and columns, at most one for each."""
     rows, cols = near.shape
@@ -98,7 +84,7 @@ def _join_blocks(group: pd.DataFrame, cosine: float, axes: int) -> pd.DataFrame:
 
     join(0, n, 0, len(yi))
     ids = np.concatenate([xi, yi])
-    root = _roots(np.concatenate(ends[0]), np.concatenate(ends[1]), len(ids))
+    root = roots(np.concatenate(ends[0]), np.concatenate(ends[1]), len(ids))
     if same:
         links, ids, root = links[:n] + links[n:], xi, root[:n]
     found = links > 0

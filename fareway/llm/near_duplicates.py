@@ -13,10 +13,13 @@ For the rest:
    and drops pairs far below the threshold.
 3. The full sets of the rest are compared exactly.
 
-Components need no list's every pair: a list's members are first compared with
-its smallest member, then, across what is still apart, outside the list's
-largest component. A group of thousands of near copies thus costs about one
-comparison each, and no pair that could join two components is left out.
+Components don't need every pair of a list. First, a list's members are compared
+with its most typical one, whose values the fewest others lack; that settles
+most of a large group of near copies at about one comparison each. Documents
+that are still apart from others in a list are then compared across components,
+and no pair that could join two components is left out. That step lists the
+rarest values of full sets, where the bound on what a pair can still share is
+exact: a copy with many edits of its own is ruled out by them at once.
 """
 
 from __future__ import annotations
@@ -39,6 +42,10 @@ SKETCH = 64
 SLACK = 0.25
 
 
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
     """Per document: the set's size, a 128-bit digest of the whole set, and its sketch."""
     for batch in batches:
@@ -51,7 +58,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum()) for s in sets], pa.int64()),
                     pa.array([int((s * (s >> 17 | 1)).sum()) for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]).astype(np.int32), np.concatenate(kept)),
+                    _lists(kept),
                 ],
                 names=["doc_id", "n_shingles", "sum1", "sum2", "sketch"],
             )
@@ -60,27 +67,29 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_blocks(batch.column(1)):
-            sets = [s.tobytes() for s in Words(data, offsets).shingles(width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], names=["id", "full"])
+            sets = list(Words(data, offsets).shingles(width))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), _lists(sets)], names=["id", "full"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are alike enough."""
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column(2), batch.column(3), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
-            both = np.sort(np.concatenate([x, y]))
+        for x, y in zip(*batch.columns[-2:], strict=True):
+            both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]))
             common = int((both[1:] == both[:-1]).sum())
             keep.append(100 * common >= percent * (len(both) - common))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(batch.schema.names[:-2]).filter(pa.array(keep, pa.bool_()))
 
 
 def _listed_values(sets: DataFrame, k: int, percent: int) -> DataFrame:
-    """``(h, id, n)``: each set's rarest values, as many as a similar set must hit, without those no other set has."""
+    """``(h, id, n, typical)``: each set's rarest retained values, as many as a similar set must hit, without those no other set has.
+
+    ``typical`` adds up how many sets have each of its retained values.
+    """
     values = sets.select("id", F.explode("sketch").alias("h"))
     shared = values.groupBy("h").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    ranked = values.join(shared, "h").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n_sets", "h"))).alias("shared"))
+    ranked = values.join(shared, "h").groupBy("id").agg(F.sum("n_sets").alias("typical"), F.array_sort(F.collect_list(F.struct("n_sets", "h"))).alias("shared"))
     size = F.least("n", F.lit(k))
     # Similar sets that their sketches hold whole share that part of the set; others, in all likelihood, half of the sketch.
     whole = F.col("n") * 100 <= k * percent
@@ -88,24 +97,54 @@ def _listed_values(sets: DataFrame, k: int, percent: int) -> DataFrame:
     listed = (size - needed + 1) - (size - F.size("shared"))
     return (
         sets.select("id", "n").join(ranked, "id").withColumn("listed", listed.cast("int")).where("listed > 0")
-        .select("id", "n", F.explode(F.slice("shared", F.lit(1), F.col("listed"))).alias("value"))
-        .select(F.col("value.h").alias("h"), "id", "n")
+        .select("id", "n", "typical", F.explode(F.slice("shared", F.lit(1), F.col("listed"))).alias("value"))
+        .select(F.col("value.h").alias("h"), "id", "n", "typical")
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, k: int, percent: int, work: Workspace) -> DataFrame:
-    """The pairs ``(a, b)`` that the estimate lets pass and the full sets confirm."""
-    def side(df: DataFrame, key: str, *columns: str) -> DataFrame:
-        return df.select(F.col("id").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in columns))
+def _side(df: DataFrame, key: str, column: str) -> DataFrame:
+    return df.select(F.col("id").alias(key), F.col(column).alias(f"{column}_{key}"))
 
+
+def _likely(pairs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose similarity, estimated from the sketch of their union, isn't far below the threshold."""
     lowest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
     common = F.array_intersect(lowest, F.array_intersect("sketch_a", "sketch_b"))
-    likely = (
-        pairs.join(side(sets, "a", "sketch"), "a").join(side(sets, "b", "sketch"), "b")
-        .where(F.size(common) >= (percent / 100 - SLACK) * F.size(lowest)).select("a", "b")
+    both = pairs.join(_side(sets, "a", "sketch"), "a").join(_side(sets, "b", "sketch"), "b")
+    return both.where(F.size(common) >= (percent / 100 - SLACK) * F.size(lowest)).select(*pairs.columns)
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough."""
+    both = pairs.join(_side(full, "a", "full"), "a").join(_side(full, "b", "full"), "b").select(*pairs.columns, "full_a", "full_b")
+    return both.mapInArrow(lambda it: _alike(it, percent), pairs.schema)
+
+
+def _pairs_across(placed: DataFrame, full: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """All pairs ``(a, b)`` of ``placed (id, n, component)`` with different components that may be similar enough.
+
+    Only values that occur in several components can be common to such a pair.
+    With a set's values in order of rarity, a pair's first common value tells how
+    many more there can be.
+    """
+    values = placed.join(full, "id").select("id", "n", "component", F.explode("full").alias("h"))
+    spread = values.groupBy("h").agg(F.count("*").alias("n_sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ranked = values.join(spread.where("low < high"), "h").groupBy("id", "n", "component").agg(F.array_sort(F.collect_list(F.struct("n_sets", "h"))).alias("shared"))
+    own = F.col("n") - F.size("shared")
+    listed = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own).cast("int")
+    lists = work.save(
+        ranked.withColumn("own", own).withColumn("listed", listed).where("listed > 0")
+        .select("id", "n", "component", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("listed"))).alias("at", "value"))
+        .select(F.col("value.h").alias("h"), "id", "n", "component", (F.col("n") - F.col("own") - F.col("at")).alias("left")),
+        "full-lists",
     )
-    both = likely.join(side(full, "a", "full"), "a").join(side(full, "b", "full"), "b").select("a", "b", "full_a", "full_b")
-    return work.save(both.mapInArrow(lambda it: _alike(it, percent), "a long, b long"), "links")
+    sizes = lists.groupBy("h", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("h").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+    members = lists.join(largest, "h").withColumn("outside", F.col("component") != F.col("top.component")).drop("top", "parts")
+    outside = members.where("outside").select("h", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "component", "left")))
+    enough = F.least("left", "left_x") * (100 + percent) >= percent * (F.col("n") + F.col("n_x"))
+    pairs = outside.join(members, "h").where("component <> component_x and (not outside or id_x < id)").where(enough)
+    return pairs.select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT, k: int = SKETCH) -> DataFrame:
@@ -133,42 +172,31 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
     listed = work.save(_listed_values(sets, k, percent), "lists")
     full = work.save(
         texts.join(listed.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-        .mapInArrow(lambda it: _full_sets(it, width), "id long, full binary"),
+        .mapInArrow(lambda it: _full_sets(it, width), "id long, full array<long>"),
         "full-sets",
     )
 
-    def fits(x: str, y: str) -> str:
-        return f"100 * least({x}, {y}) >= {percent} * greatest({x}, {y})"
-
-    heads = listed.groupBy("h").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("members")).where("members > 1")
+    # max by typicality; of equally typical members, the smallest.
+    heads = listed.groupBy("h").agg(F.max(F.struct("typical", (-F.col("id")).alias("minus_id"), "n")).alias("head"), F.count("*").alias("members"))
     star = (
-        listed.join(heads, "h").where("id <> head.id").where(fits("n", "head.n"))
-        .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
-    )
-    links = _confirmed(star, sets, full, k, percent, work)
-    apart = connected_components(links, work)
-
-    # Lists that still hold several components: compare across them, but for pairs with the head, which are done.
-    placed = listed.join(apart, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("h", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("h").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    open_lists = work.save(
-        placed.join(largest, "h").join(heads.select("h", F.col("head.id").alias("head_id")), "h").where("id <> head_id")
-        .select("h", "id", "n", "component", (F.col("component") != F.col("top.component")).alias("outside")),
-        "open-lists",
-    )
-    outside = open_lists.where("outside").select("h", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    across = (
-        outside.join(open_lists, "h").where("cx <> component and (not outside or x < id)").where(fits("nx", "n"))
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+        listed.join(heads.where("members > 1"), "h").where(F.col("id") != -F.col("head.minus_id"))
+        .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
+        .select((-F.col("head.minus_id")).alias("a"), F.col("id").alias("b"), "head.typical").distinct()
     )
-    more = _confirmed(across, sets, full, k, percent, work)
-    component = connected_components(links.unionByName(more), work)
+    links = work.save(_confirmed(_likely(star, sets, k, percent), full, percent), "links")
+
+    # The most typical document that each is linked with stands for what is known of its component so far.
+    known = links.groupBy(F.col("b").alias("id")).agg((-F.max(F.struct("typical", -F.col("a")))["col2"]).alias("component"))
+    placed = work.save(listed.join(known, "id", "left").select("h", "id", "n", F.coalesce("component", "id").alias("component")), "placed")
+    still_open = placed.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("h")
+    open_sets = work.save(placed.join(still_open, "h").select("id", "n", "component").distinct(), "open-sets")
+    more = work.save(_confirmed(_pairs_across(open_sets, full, percent, work), full, percent), "more-links")
+    component = connected_components(links.select("a", "b").unionByName(more), work)
     found = (
         each.select("doc_id", *same).join(sets.select(*same, "id"), same, "left").join(component, "id", "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id")))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
     )
     result = work.save(found, "result")
-    work.drop(each, sets, listed, full, open_lists, links, more)
+    work.drop(each, sets, listed, full, links, placed, open_sets, more)
     return result
