@@ -61,8 +61,11 @@ def fare_distance_fit(clean: DataFrame) -> DataFrame:
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
         F.covar_pop(x, y).alias("_cxy"),
+        # Merged variances of equal values can come out slightly above zero; their range can't.
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
     )
-    fit = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    fit = F.col("_x_varies") & (F.col("_vx") > 0)
     slope = F.when(fit, F.col("_cxy") / F.col("_vx"))
     return m.select(
         "pickup_hour",
@@ -70,7 +73,7 @@ def fare_distance_fit(clean: DataFrame) -> DataFrame:
         F.when(fit, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         slope.alias("slope"),
         F.when(
-            fit & (F.col("_vy") > 0),
+            fit & F.col("_y_varies") & (F.col("_vy") > 0),
             F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")),
         ).alias("r2"),
     )
@@ -99,10 +102,13 @@ def demand_forecast(clean: DataFrame) -> DataFrame:
     floored at zero, is scaled by how many of that weekday it has. Cells
     with no trips in a month count as zero that month.
     """
-    counts = clean.groupBy(*MONTH_KEYS, "pickup_day_of_week", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips")
+    # At most 168 rows per month, kept so that the trips are read once.
+    counts = (
+        clean.groupBy(*MONTH_KEYS, "pickup_day_of_week", "pickup_hour")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint(eager=True)
     )
-    months = clean.select(*MONTH_KEYS).distinct()
+    months = counts.select(*MONTH_KEYS).distinct()
     calendar = weekday_calendar(months)
     # Every (month, weekday, hour) of the history: at most 168 per month.
     grid = calendar.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("pickup_hour"))

@@ -63,7 +63,7 @@ def surcharge_breakdown_by_month(clean: DataFrame) -> DataFrame:
 
     A charge the feed did not carry yet in a month (the congestion-zone fee
     before it existed, say) totals 0. ``non_fare_pct`` is the part of the
-    month's total that is not fare, in percent.
+    month's total that is not fare, in percent, over trips that have a total.
     """
     sums = [
         round_half_away(F.coalesce(F.sum(c), F.lit(0.0)), 2).alias(c) for c in CHARGE_COLUMNS
@@ -75,7 +75,9 @@ def surcharge_breakdown_by_month(clean: DataFrame) -> DataFrame:
             *sums,
             _pct(
                 F.coalesce(F.sum("total_amount"), F.lit(0.0))
-                - F.coalesce(F.sum("fare_amount"), F.lit(0.0)),
+                - F.coalesce(
+                    F.sum(F.when(F.col("total_amount").isNotNull(), F.col("fare_amount"))), F.lit(0.0)
+                ),
                 F.sum("total_amount"),
             ).alias("non_fare_pct"),
         )

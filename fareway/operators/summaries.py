@@ -133,19 +133,6 @@ def busiest_pickup_locations(clean: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def hour_context(clean: DataFrame) -> DataFrame:
-    """Mean fare and trip count per pickup year, month and hour.
-
-    This is silver's per-hour window computed as an aggregate: at most 24
-    rows per month, so it can be joined back by broadcast instead of
-    shuffling every trip onto 24 keys.
-    """
-    return clean.groupBy(*MONTH_KEYS, "pickup_hour").agg(
-        F.avg("fare_amount").alias("avg_fare_this_hour"),
-        F.count(F.lit(1)).alias("trip_count_this_hour"),
-    )
-
-
 def late_arrivals(source: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month.
 

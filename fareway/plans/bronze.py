@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareway.functions.columns import file_period
 from fareway.schema import TRIP_FILE_GLOB
 from fareway.sources.trips import landed_rows, read_trips
 
@@ -51,11 +52,17 @@ def bronze_rows(
 def write_bronze(rows: DataFrame, bronze_path: str) -> int:
     """Replace the whole bronze table with ``rows``; return rows written.
 
-    The count is observed during the write, so the rows are read once.
+    Rows picked up in their file's month are written where they are read. The
+    few others would leave a tiny file per task and month, so they are first
+    brought together by month; Spark splits a month that is large.
     """
     seen = Observation("bronze")
+    year, month = file_period("file_name")
+    at_home = F.coalesce((F.col("pickup_year") == year) & (F.col("pickup_month") == month), F.lit(False))
+    strays = rows.where(~at_home).hint("rebalance", *PARTITION_KEYS)
     (
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows.where(at_home).unionByName(strays)
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .partitionBy(*PARTITION_KEYS)
         .parquet(bronze_path)

@@ -3,7 +3,9 @@ publish, models, model tests and reports."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange
 from fareway.plans import silver, watermark
 from fareway.plans.bronze import bronze_rows, write_bronze
 from fareway.plans.gold import build_gold
-from fareway.plans.lake import Lake
+from fareway.plans.lake import Lake, read_if_exists
 from fareway.plans.warehouse import ANALYTICS_DB, GOLD_DB, build_models, publish_gold
 from fareway.schema import TRIP_FILE_GLOB
 from fareway.sources.trips import landed_rows, read_trips
@@ -44,60 +46,83 @@ class QualityGateError(RuntimeError):
     """The landed files failed validation and the run was told to stop."""
 
 
-def full_refresh(
+@dataclass(frozen=True)
+class Load:
+    """What a gated load did: each file's verdict, and the rows and months written."""
+
+    files: DataFrame
+    failed: list[str]
+    files_checked: int
+    bronze_rows: int
+    months: list[silver.MonthLoad]
+
+
+def gated_load(
     spark: SparkSession,
     sources: Sequence[tuple[str, T.StructType]],
     lake: Lake,
     marks: DataFrame | None = None,
     load_range: LoadRange = DEFAULT_RANGE,
-    gate_policy: str = "hold_failed",
+    on_failure: str = "stop",
     pattern: str = TRIP_FILE_GLOB,
-) -> DataFrame:
-    """Run every step and return a log with one row per step.
-
-    ``gate_policy`` decides what a failed quality gate does: "stop" raises
-    ``QualityGateError`` before anything is written; "hold_failed" loads only
-    the files that passed and logs the ones held back. ``marks`` seeds the
-    lake's bookmark history when given.
+) -> Load:
+    """Validate every landed file, then load bronze and silver.
+
+    With ``on_failure="stop"``, any failing file raises ``QualityGateError``
+    before anything is written. With "hold", failing files are held back, with
+    their failed rules in the lake's ``held_files`` table, and the others are
+    loaded. Without any file the run fails either way. ``marks`` starts the
+    bookmark history of a lake that has none.
+
+    Silver ends up with every clean trip of the accepted files. A held file's
+    trips arrive with the first run that accepts it, whatever was loaded since:
+    months at or before the bookmark are loaded again if silver lacks any of
+    their trips, and the bookmark doesn't move past a held file's month.
     """
-    if gate_policy not in ("stop", "hold_failed"):
-        raise ValueError("gate_policy must be 'stop' or 'hold_failed'")
-    log: list[tuple[str, str, int | None, str]] = []
-
+    if on_failure not in ("stop", "hold"):
+        raise ValueError("on_failure must be 'stop' or 'hold'")
     landed = landed_rows(read_trips(spark, sources), pattern)
     validation = quality.raw_file_validation(landed).checkpoint(eager=True)
-    summary = quality.file_suite_summary(validation)
-    gate = quality.quality_gate(summary).first()
-    failed = list(gate.failed_files)
     for r in validation.where(~F.col("success")).orderBy("file_name", "rule").collect():
         print(f"FAILED {r.file_name}: {r.rule} on {r.column_name} (share {r.share}, needs {r.mostly})")
-    log.append(
-        (
-            "validate",
-            "passed" if gate.gate_passed else "failed",
-            int(gate.files_checked),
-            "failed files: " + ", ".join(failed) if failed else "all files passed",
-        )
-    )
-    if not gate.gate_passed and gate_policy == "stop":
-        raise QualityGateError(f"quality gate failed; failing files: {failed}")
-
-    rows = bronze_rows(spark, sources, pattern)
-    if failed:
-        rows = rows.where(~F.col("file_name").isin(*failed))
-    log.append(("bronze", "done", write_bronze(rows, lake.bronze), f"held back: {len(failed)} files"))
-
-    if marks is not None:
+    files = quality.file_suite_summary(validation)
+    gate = quality.quality_gate(files).first()
+    failed = list(gate.failed_files)
+    if not gate.files_checked or (failed and on_failure == "stop"):
+        raise QualityGateError(f"quality gate failed; files checked: {gate.files_checked}, failing: {failed}")
+
+    files.where(~F.col("passed")).select("file_name", "failed_rules").write.mode("overwrite").parquet(lake.path("held_files"))
+    rows = bronze_rows(spark, sources, pattern).where(~F.col("file_name").isin(*failed))
+    written = write_bronze(rows, lake.bronze)
+    if marks is not None and read_if_exists(spark, lake.load_marks) is None:
         watermark.copy_marks(marks, lake.load_marks)
-    loads = silver.load_incremental(spark, lake.bronze, lake.silver, lake.load_marks, load_range)
-    log.append(
-        (
-            "silver",
-            "done" if loads else "up to date",
-            sum(x.clean_rows for x in loads),
-            ", ".join(f"{x.year}-{x.month:02d}" for x in loads) or "no pending months",
-        )
-    )
+    stored = read_if_exists(spark, lake.load_marks)
+    mark = None if stored is None else watermark.watermark_of(stored)
+    behind = [m for m in silver.months_behind(spark, lake.bronze, lake.silver, load_range) if mark and m <= mark]
+    loads = silver.load_months(spark, lake.bronze, lake.silver, behind)
+    missing = [(int(m[1]), int(m[2])) for m in (re.search(r"(\d{4})-(\d{2})", name) for name in failed) if m]
+    loads += silver.load_incremental(spark, lake.bronze, lake.silver, lake.load_marks, load_range, missing)
+    return Load(files, failed, int(gate.files_checked), written, loads)
+
+
+def full_refresh(
+    spark: SparkSession,
+    sources: Sequence[tuple[str, T.StructType]],
+    lake: Lake,
+    marks: DataFrame | None = None,
+    load_range: LoadRange = DEFAULT_RANGE,
+    on_failure: str = "hold",
+    pattern: str = TRIP_FILE_GLOB,
+) -> DataFrame:
+    """Run every step and return a log with one row per step; see ``gated_load`` for the first three."""
+    load = gated_load(spark, sources, lake, marks, load_range, on_failure, pattern)
+    held = "failed files: " + ", ".join(load.failed) if load.failed else "all files passed"
+    months = ", ".join(f"{x.year}-{x.month:02d}" for x in load.months)
+    log: list[tuple[str, str, int | None, str]] = [
+        ("validate", "failed" if load.failed else "passed", load.files_checked, held),
+        ("bronze", "done", load.bronze_rows, f"held back: {len(load.failed)} files"),
+        ("silver", "done" if months else "up to date", sum(x.clean_rows for x in load.months), months or "no pending months"),
+    ]
 
     counts = build_gold(spark, silver.read_silver(spark, lake.silver), lake)
     log.append(("gold", "done", counts["fct_trips"], f"hourly summary rows: {counts['fct_hourly_summary']}"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareway.operators.summaries import daily_summary, hourly_demand, peak_hours
 from fareway.plans.gold import GOLD_TABLES
 from fareway.plans.lake import Lake, read_if_exists
-from fareway.schema import STAGING_RENAMES
+from fareway.schema import DERIVED_COLUMNS, FACT_RAW_COLUMNS, STAGING_RENAMES
 
 GOLD_DB = "gold"
 ANALYTICS_DB = "analytics"
@@ -30,13 +30,11 @@ def ensure_namespaces(spark: SparkSession, lake: Lake) -> None:
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path``.
 
-    An existing external table or view of that name is replaced; the old
-    entry's files are left alone. A managed table is never dropped.
+    An existing table or view of that name is replaced. An external table's
+    files are left alone; a managed table's rows go with its entry.
     """
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise RuntimeError(f"{name} is a managed table; refusing to replace its data")
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
@@ -71,33 +69,8 @@ def publish_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _staging_sql(fact_table: str) -> str:
-    cols = [
-        "trip_id",
-        *[
-            f"{src} AS {STAGING_RENAMES[src]}" if src in STAGING_RENAMES else src
-            for src in (
-                "VendorID",
-                "tpep_pickup_datetime",
-                "tpep_dropoff_datetime",
-                "passenger_count",
-                "trip_distance",
-                "PULocationID",
-                "DOLocationID",
-                "payment_type",
-                "fare_amount",
-                "tip_amount",
-                "total_amount",
-                "trip_duration_minutes",
-                "speed_mph",
-                "total_amount_per_mile",
-                "pickup_hour",
-                "pickup_day_of_week",
-                "is_weekend",
-                "pickup_year",
-                "pickup_month",
-            )
-        ],
-    ]
+    renamed = [f"{c} AS {STAGING_RENAMES[c]}" if c in STAGING_RENAMES else c for c in (*FACT_RAW_COLUMNS, *DERIVED_COLUMNS)]
+    cols = ["trip_id", *renamed]
     return f"SELECT {', '.join(cols)} FROM {fact_table}"
 
 

@@ -18,6 +18,7 @@ from fareway.plans.bronze import add_lineage, ingest_bronze
 from fareway.plans.gold import build_gold
 from fareway.plans.lake import Lake
 from fareway.plans.warehouse import build_models, publish_gold
+from fareway.schema import DERIVED_COLUMNS, FACT_RAW_COLUMNS
 from fareway.sources.trips import read_trip_tables, trip_table_sources
 from fareway.tasks import common
 
@@ -160,34 +161,10 @@ def _full_load(spark: SparkSession, data_dir: str, label: str, lake: Lake | None
     return lake
 
 
-FACT_COLUMNS = [
-    "trip_id",
-    "VendorID",
-    "tpep_pickup_datetime",
-    "tpep_dropoff_datetime",
-    "passenger_count",
-    "trip_distance",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-    "trip_duration_minutes",
-    "speed_mph",
-    "total_amount_per_mile",
-    "pickup_hour",
-    "pickup_day_of_week",
-    "is_weekend",
-    "pickup_year",
-    "pickup_month",
-]
-
-
 def gold_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full load, then rebuild the four gold tables; returns the trip facts."""
     lake = _full_load(spark, data_dir, "gold", lake)
-    return spark.read.parquet(lake.gold("fct_trips")).select(*FACT_COLUMNS)
+    return spark.read.parquet(lake.gold("fct_trips")).select("trip_id", *FACT_RAW_COLUMNS, *DERIVED_COLUMNS)
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -222,7 +199,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Write every dropped source row with its reason to the quarantine table."""
     lake = lake or Lake.fresh(spark, "quarantine")
     rejected = cleaning.quarantine_rows(common.source_rows(spark, data_dir))
-    rejected.write.mode("overwrite").partitionBy("reject_reason").parquet(lake.quarantine)
+    # Brought together by reason first: a few files each, not one per task.
+    rejected.hint("rebalance", "reject_reason").write.mode("overwrite").partitionBy("reject_reason").parquet(lake.quarantine)
     return spark.read.parquet(lake.quarantine)
 
 
@@ -254,7 +232,7 @@ def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, gate_policy: str = "hold_failed"
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, on_failure: str = "hold"
 ) -> DataFrame:
     """Run the whole chain on a fresh lake seeded with the folder's bookmark
     history; returns the run log. See ``fareway.plans.refresh``."""
@@ -264,5 +242,28 @@ def full_refresh(
         trip_table_sources(data_dir),
         lake,
         marks=common.load_marks(spark, data_dir),
-        gate_policy=gate_policy,
+        on_failure=on_failure,
+    )
+
+
+def gated_load(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, on_failure: str = "hold"
+) -> DataFrame:
+    """Validate all landed files, load those that pass and hold the others.
+
+    One row per file: its verdict and failed rules, its source rows, and its
+    rows in bronze and silver afterwards.
+    """
+    lake = lake or Lake.fresh(spark, "gated-load")
+    load = refresh.gated_load(spark, trip_table_sources(data_dir), lake, on_failure=on_failure)
+
+    def rows(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
+
+    return (
+        load.files.select("file_name", "passed", "failed_rules")
+        .join(rows(common.source_rows(spark, data_dir), "source_rows"), "file_name")
+        .join(rows(spark.read.parquet(lake.bronze), "bronze_rows"), "file_name", "left")
+        .join(rows(silver.read_silver(spark, lake.silver), "silver_rows"), "file_name", "left")
+        .fillna(0, ["bronze_rows", "silver_rows"])
     )
