@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from fareway.llm.text_arrays import SPACE, Words, text_blocks
 
-#: Most labelled rows that training reads; they are drawn at random.
-MAX_TRAINING_ROWS = 10_000
 FEATURES = [
     "log_bytes", "log_words", "word_bytes", "upper", "digit", "mark", "other_ascii", "non_ascii", "lines_per_word", "distinct_words", "repeated_word",
 ]
@@ -162,17 +160,14 @@ def fit_additive(x: np.ndarray, y: np.ndarray, n_bins: int = 24, rounds: int = 1
     return model
 
 
-def train_quality(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
+def train_quality(labelled: DataFrame) -> AdditiveModel:
     """A model from ``labelled (text, quality)``, where 1 marks good texts.
 
-    At most about ``max_rows`` rows, drawn at random, are used; rows with a null
-    label are left out. With one kind of label only, or none, every text gets
+    Rows with a null label are left out. The fit itself runs on the driver, so
+    the number of rows must be bounded, as ``labelled_texts`` does. With one kind of label only, or none, every text gets
     that label's share as its score.
     """
     rows = labelled.where("quality is not null").select(F.col("text").cast("string"), F.col("quality").cast("int").alias("quality"))
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.sample(fraction=max_rows / total, seed=7)
 
     def describe(batches):
         for batch in batches:

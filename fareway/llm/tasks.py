@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fareway.llm.contamination import find_benchmark_passages
 from fareway.llm.embedding_links import link_vectors
 from fareway.llm.host_trust import UrlRule, judge_urls
+from fareway.llm.labels import labelled_texts
 from fareway.llm.main_text import extract_main_text
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
@@ -48,7 +49,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def _labelled(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
-    return _table(spark, data_dir, "documents").select("doc_id", "text").where(~held_out).join(_table(spark, data_dir, "labels"), "doc_id")
+    return labelled_texts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
 
 
 def _judged(scored: DataFrame, held_out: Column) -> DataFrame:

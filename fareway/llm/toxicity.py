@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from fareway.llm.text_arrays import Words, text_blocks
 from fareway.llm.workspace import Workspace
 
-#: Most labelled rows that training reads; they are drawn at random.
-MAX_TRAINING_ROWS = 10_000
 MAX_STEMS = 1024
 STEM_BYTES = (4, 6)
 _NO_WORD = np.ones(256, dtype=bool)
@@ -98,22 +96,17 @@ def fit_positive_unlabelled(
     return weights[:-1], float(weights[-1])
 
 
-def train_toxicity(
-    labelled: DataFrame, prior: float | None = None, max_rows: int = MAX_TRAINING_ROWS, max_stems: int = MAX_STEMS
-) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, prior: float | None = None, max_stems: int = MAX_STEMS) -> ToxicityModel:
     """A model from ``labelled (text, toxic)``.
 
     Rows with ``toxic = 1`` are the confirmed examples. All rows together, their
     labels unread, are the unlabelled text. ``prior`` is the share of toxic
-    texts in it, by default the share of rows with label 1. At most about ``max_rows``
-    rows, drawn at random, are used. Rows with a null label only count as
-    unlabelled text. Without any toxic row, every text scores the same, near 0.
+    texts in it, by default the share of rows with label 1. Rows with a null
+    label only count as unlabelled text. The fit itself runs on the driver, so
+    the number of rows must be bounded, as ``labelled_texts`` does. Without any toxic row, every text scores the same, near 0.
     """
     work = Workspace(labelled.sparkSession, "toxicity")
     rows = labelled.select("text", F.coalesce(F.col("toxic").cast("int") == 1, F.lit(False)).cast("int").alias("toxic"))
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.sample(fraction=max_rows / total, seed=7)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
