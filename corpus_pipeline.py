@@ -39,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    hits = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("n_hit > 0 and doc_id is not null")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_benchmark_passages(docs, items).where("n_hit = 0").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

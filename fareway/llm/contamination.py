@@ -54,7 +54,7 @@ def _found(places: DataFrame, wanted: DataFrame, n_wanted: int) -> list[DataFram
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``(doc_id, n_words, n_hit, item_ids)`` for every row of ``docs (doc_id, text)``.
+    """Every row of ``docs (doc_id, text)`` with ``n_words``, ``n_hit`` and ``item_ids``.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z
     lower-cased. A window is ``size`` consecutive words of an item of ``items
@@ -63,7 +63,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WINDO
     lists the items whose windows occur, as strings in order. Null and empty
     texts have no words. An item with a null id marks words but isn't listed. A
     repeated document is returned as often as it occurs, each row judged by its
-    own text. Other columns are ignored.
+    own text. Other columns of ``docs`` stay, but for those called like a new one.
     """
     work = Workspace(docs.sparkSession, "benchmark-passages")
     windows = work.save(_windows(items, size), "windows")
@@ -92,8 +92,10 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WINDO
     if n_single := single.count():
         alone = texts.select("doc_id", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("at", "pair"))
         leads += _found(alone, single.groupBy("pair").agg(F.collect_list(F.struct("window", "skip")).alias("windows")), n_single)
+    kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "item_ids")]
+    n_words, nothing = F.size(words_of(F.col("text"))).cast("long").alias("n_words"), F.array().cast("array<string>")
     if not leads:
-        return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"))
+        return docs.select(*kept, n_words, F.lit(0).cast("long").alias("n_hit"), nothing.alias("item_ids"))
 
     starts = (
         reduce(DataFrame.unionAll, leads).select("doc_id", "at", F.explode("windows").alias("w"))
@@ -101,17 +103,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WINDO
     )
     # One lead for each document, window and start; the window's words come along for the comparison.
     candidates = work.save(
-        starts.join(windows, "window").groupBy(F.col("doc_id").alias("of"))
-        .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("leads")),
+        starts.join(windows, "window").groupBy(F.col("doc_id").alias("__of"))
+        .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("__leads")),
         "leads",
     )
-    judged = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.filter("leads", lambda c: F.slice("words", c["start"] + 1, F.size(c["words"])) == c["words"]).alias("hits"),
-    )
-    inside = F.array_distinct(F.flatten(F.transform("hits", lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1))))
-    listed = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["item_ids"]))))
+    # The join moves texts, not their words, which take twice the room.
+    judged = docs.select(*kept).join(candidates, F.col("doc_id").eqNullSafe(F.col("__of")), "left").withColumn("__words", words_of(F.col("text")))
+    holds = lambda c: F.slice("__words", c["start"] + 1, F.size(c["words"])) == c["words"]
+    judged = judged.select(*kept, F.size("__words").cast("long").alias("n_words"), F.filter("__leads", holds).alias("__hits"))
+    inside = F.array_distinct(F.flatten(F.transform("__hits", lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1))))
+    listed = F.array_sort(F.array_distinct(F.flatten(F.transform("__hits", lambda c: c["item_ids"]))))
     return judged.select(
-        "doc_id", "n_words", F.greatest(F.size(inside), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(listed, F.array().cast("array<string>")).alias("item_ids"),
+        *kept, "n_words", F.greatest(F.size(inside), F.lit(0)).cast("long").alias("n_hit"), F.coalesce(listed, nothing).alias("item_ids")
     )
