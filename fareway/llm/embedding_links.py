@@ -127,11 +127,15 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, axes: int = AXES) -
 
 def _links(distinct: DataFrame, length: int, cosine: float, axes: int, work: Workspace) -> DataFrame:
     """Link counts and forest edges among distinct vectors of one length."""
-    # Scale by the largest component first: squares of very large or small values would not be finite or would vanish.
-    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
-    unit = F.transform("v", lambda x: x / largest)
-    norm = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda s, x: s + x * x))
-    units = distinct.withColumn("unit", unit).select("id", "copies", F.transform("unit", lambda x: x / norm).alias("unit"))
+    def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                v = np.stack(b.v)
+                # By the largest component first: squares of very large or small values would not be finite or would vanish.
+                v = v / np.abs(v).max(1, keepdims=True)
+                yield pd.DataFrame({"id": b.id, "copies": b.copies, "unit": list(v / np.linalg.norm(v, axis=1, keepdims=True))})
+
+    units = work.save(distinct.select("id", "copies", "v").mapInPandas(scale, "id long, copies long, unit array<double>"), "units")
     components = PCA(k=axes, inputCol="x", outputCol="y").fit(units.select(array_to_vector("unit").alias("x"))).pc.toArray() if units.count() > 1 else np.eye(length, axes)
     eps = float(np.sqrt(2 - 2 * cosine))
 

@@ -100,16 +100,18 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     work = Workspace(docs.sparkSession, "repeated-passages")
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, start long, end long, n_words int, digest long"
     units = work.save(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string")).mapInArrow(_units, schema), "units")
-    original = (
-        units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    # Saved, so that the join below meets a plain table on both sides and Spark can split a very common line's rows.
+    original = work.save(
+        units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"),
+        "originals",
     )
-    repeats = units.join(original.drop("copies"), "digest").where(F.struct("doc_id", "start") != F.col("original"))
+    repeats = units.join(original, "digest").where(F.struct("doc_id", "start") != F.col("original"))
     spans = work.save(
         repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "n_words")).alias("spans"), F.sum("n_words").alias("n"))
         .where(F.col("n") >= min_words).select(F.col("doc_id").alias("__of"), F.col("spans").alias("__spans")),
         "spans",
     )
-    work.drop(units)
+    work.drop(units, original)
 
     @F.pandas_udf("text string, removed array<struct<start: long, end: long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
