@@ -513,7 +513,8 @@ _CHARGES = (
 SURCHARGE_BREAKDOWN_BY_MONTH_SQL = _with(*_CHAIN) + f"""
 SELECT {_LABEL} AS month, COUNT(*) AS trips,
        {", ".join(f"round(COALESCE(SUM({c}), 0), 2) AS {c}" for c in _CHARGES)},
-       round(100.0 * (COALESCE(SUM(total_amount), 0) - COALESCE(SUM(fare_amount), 0))
+       round(100.0 * (COALESCE(SUM(total_amount), 0)
+                      - COALESCE(SUM(fare_amount) FILTER (WHERE total_amount IS NOT NULL), 0))
              / NULLIF(SUM(total_amount), 0), 2) AS non_fare_pct
 FROM clean GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month"""
 
