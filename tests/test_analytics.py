@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+
 from fareway.operators import analytics, cleaning, duration_model
 from fareway.sources.trips import read_trip_tables
 
@@ -42,10 +44,9 @@ def test_distinct_routes_match_exact_counts(spark, data_root):
         assert abs(r.pickup_locations - len(pickups[key])) <= 0.03 * len(pickups[key])
 
 
-def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_root):
-    # Scored on the middle sample: on the smallest one (about 3,000 trips)
-    # the boosted trees overfit and lose to the mean on held-out trips.
-    clean = cleaning.clean_trips(read_trip_tables(spark, f"{data_root}/sf0.01"))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_root, size):
+    clean = cleaning.clean_trips(read_trip_tables(spark, f"{data_root}/{size}"))
     out = {r.split: r for r in duration_model.train_and_score(clean).collect()}
     held = out["held_out"]
     assert held.rows > 0 and out["train"].rows > held.rows
