@@ -18,27 +18,38 @@ DAY_KEYS = ["pickup_year", "pickup_month", "pickup_day_of_week", "is_weekend"]
 MONTH_KEYS = ["pickup_year", "pickup_month"]
 
 
-def _trip_measures() -> list:
-    return [
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("tip_amount").alias("avg_tip"),
-    ]
+#: What is measured over a group of trips, as SQL, so that stored views measure the same.
+TRIP_MEASURES = {
+    "trip_count": "count(*)",
+    "avg_fare": "avg(fare_amount)",
+    "avg_distance": "avg(trip_distance)",
+    "avg_duration": "avg(trip_duration_minutes)",
+    "total_revenue": "sum(total_amount)",
+    "avg_tip": "avg(tip_amount)",
+}
+STATS_KEYS = [*HOUR_KEYS, "is_weekend"]
+STATS_MEASURES = TRIP_MEASURES | {"avg_speed": "avg(speed_mph)"}
+
+
+def _columns(measures: dict[str, str]) -> list:
+    return [F.expr(sql).alias(name) for name, sql in measures.items()]
 
 
 def hourly_summary(clean: DataFrame) -> DataFrame:
     """Per year, month, weekday and hour: trips, per-trip means and revenue."""
-    return clean.groupBy(*HOUR_KEYS).agg(*_trip_measures())
+    return clean.groupBy(*HOUR_KEYS).agg(*_columns(TRIP_MEASURES))
 
 
 def hourly_stats(staged: DataFrame) -> DataFrame:
     """The hourly summary keyed also by the weekend flag, plus mean speed."""
-    return staged.groupBy(*HOUR_KEYS[:4], "is_weekend").agg(
-        *_trip_measures(), F.avg("speed_mph").alias("avg_speed")
-    )
+    return staged.groupBy(*STATS_KEYS).agg(*_columns(STATS_MEASURES))
+
+
+def hourly_stats_sql(table: str) -> str:
+    """``hourly_stats`` of a catalog table, for a stored view."""
+    keys = ", ".join(STATS_KEYS)
+    measures = ", ".join(f"{sql} AS {name}" for name, sql in STATS_MEASURES.items())
+    return f"SELECT {keys}, {measures} FROM {table} GROUP BY {keys}"
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:

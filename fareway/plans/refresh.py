@@ -41,6 +41,23 @@ REPORTS = {
     "solo_vs_group": (reports.solo_vs_group, "facts"),
 }
 
+# Model -> the published table that holds it.
+REPORT_TABLES = {
+    "daily": f"{ANALYTICS_DB}.fct_daily_summary",
+    "peaks": f"{ANALYTICS_DB}.fct_peak_hours",
+    "facts": f"{GOLD_DB}.fct_trips",
+}
+
+
+def published_report(spark: SparkSession, name: str) -> DataFrame:
+    """The report ``name`` from the tables that the last refresh published.
+
+    Reports on days, months and peak hours read a mart of a few rows per
+    month; only those that need single trips scan the trip facts.
+    """
+    report, model = REPORTS[name]
+    return report(spark.table(REPORT_TABLES[model]))
+
 
 class QualityGateError(RuntimeError):
     """The landed files failed validation and the run was told to stop."""
@@ -139,14 +156,9 @@ def full_refresh(
     bad = [t.test_name for t in tests if not t.passed]
     log.append(("model tests", "failed" if bad else "passed", sum(int(t.failing_rows) for t in tests), ", ".join(bad)))
 
-    inputs = {
-        "daily": spark.table(f"{ANALYTICS_DB}.fct_daily_summary"),
-        "peaks": spark.table(f"{ANALYTICS_DB}.fct_peak_hours"),
-        "facts": spark.table(f"{GOLD_DB}.fct_trips"),
-    }
-    for name, (report, source) in REPORTS.items():
+    for name in REPORTS:
         path = lake.path("reports", name)
-        report(inputs[source]).coalesce(1).write.mode("overwrite").parquet(path)
+        published_report(spark, name).coalesce(1).write.mode("overwrite").parquet(path)
         log.append((f"report {name}", "done", spark.read.parquet(path).count(), path))
 
     return spark.createDataFrame(log, RUN_LOG)

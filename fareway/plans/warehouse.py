@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.summaries import daily_summary, hourly_demand, peak_hours
+from fareway.operators.summaries import daily_summary, hourly_demand, hourly_stats_sql, peak_hours
 from fareway.plans.gold import GOLD_TABLES
 from fareway.plans.lake import Lake, read_if_exists
 from fareway.schema import DERIVED_COLUMNS, FACT_RAW_COLUMNS, STAGING_RENAMES
@@ -74,37 +74,25 @@ def _staging_sql(fact_table: str) -> str:
     return f"SELECT {', '.join(cols)} FROM {fact_table}"
 
 
-HOURLY_STATS_SQL = """
-SELECT pickup_year, pickup_month, pickup_day_of_week, pickup_hour, is_weekend,
-       COUNT(*) AS trip_count,
-       AVG(fare_amount) AS avg_fare,
-       AVG(trip_distance) AS avg_distance,
-       AVG(trip_duration_minutes) AS avg_duration,
-       SUM(total_amount) AS total_revenue,
-       AVG(tip_amount) AS avg_tip,
-       AVG(speed_mph) AS avg_speed
-FROM {staging}
-GROUP BY pickup_year, pickup_month, pickup_day_of_week, pickup_hour, is_weekend
-"""
-
-
 def build_models(spark: SparkSession, lake: Lake, fact_table: str = f"{GOLD_DB}.fct_trips") -> DataFrame:
     """Build staging and hourly statistics as views and the daily summary
     and peak hours as tables, in dependency order; one row per model."""
     ensure_namespaces(spark, lake)
     stg, hourly = f"{ANALYTICS_DB}.stg_trips", f"{ANALYTICS_DB}.int_hourly_stats"
     spark.sql(f"CREATE OR REPLACE VIEW {stg} AS {_staging_sql(fact_table)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {hourly} AS {HOURLY_STATS_SQL.format(staging=stg)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {hourly} AS {hourly_stats_sql(stg)}")
+    # The trips are aggregated once, for both marts and the view's row count.
+    stats = spark.table(hourly).checkpoint(eager=True)
     marts = {
-        "fct_daily_summary": daily_summary(spark.table(hourly)),
-        "fct_peak_hours": peak_hours(hourly_demand(spark.table(hourly))),
+        "fct_daily_summary": daily_summary(stats),
+        "fct_peak_hours": peak_hours(hourly_demand(stats)),
     }
     for table, df in marts.items():
         df.write.mode("overwrite").parquet(lake.analytics(table))
         register_table(spark, f"{ANALYTICS_DB}.{table}", lake.analytics(table))
     entries = [
         ("stg_trips", spark.table(stg), "view"),
-        ("int_hourly_stats", spark.table(hourly), "view"),
+        ("int_hourly_stats", stats, "view"),
         *[(t, spark.table(f"{ANALYTICS_DB}.{t}"), "table") for t in marts],
     ]
     return _counts(spark, entries).withColumnRenamed("name", "model_name")

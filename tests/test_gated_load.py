@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fareway.operators import analytics
-from fareway.operators.cleaning import DEFAULT_RANGE, clean_trips
+from fareway.operators import analytics, summaries
+from fareway.operators.cleaning import DEFAULT_RANGE, clean_trips, staged_trips
 from fareway.plans import refresh
 from fareway.plans.lake import Lake
 from fareway.plans.warehouse import register_table
@@ -45,7 +45,18 @@ def test_full_refresh_puts_every_accepted_trip_into_gold(spark, data_root, scrat
     layers.full_refresh(spark, folder, lake)
     held = {r.file_name for r in spark.read.parquet(lake.path("held_files")).collect()}
     expected = sum(n for f, n in _clean_by_file(spark, folder).items() if f not in held)
-    assert spark.read.parquet(lake.gold("fct_trips")).count() == expected
+    facts = spark.read.parquet(lake.gold("fct_trips"))
+    assert facts.count() == expected
+
+    # Reports read the published tables, and say what the trips behind them say.
+    hourly = summaries.hourly_stats(staged_trips(facts))
+    models = {"facts": facts, "daily": summaries.daily_summary(hourly), "peaks": summaries.peak_hours(summaries.hourly_demand(hourly))}
+    tables = {"facts": "fct_trips", "daily": "fct_daily_summary", "peaks": "fct_peak_hours"}
+    for name, (report, model) in refresh.REPORTS.items():
+        published = refresh.published_report(spark, name)
+        assert all(f"/{tables[model]}/" in f for f in published.inputFiles())
+        for a, b in zip(published.collect(), report(models[model]).collect(), strict=True):
+            assert [x if isinstance(x, (str, bool)) else pytest.approx(x, abs=0.011) for x in a] == list(b)
 
 
 def test_gated_load_reports_each_file(spark, data_root):
