@@ -593,6 +593,71 @@ SELECT {_LABEL} AS month,
        round(AVG(trip_duration_minutes), 1) AS avg_duration
 FROM b GROUP BY pickup_year, pickup_month, band ORDER BY pickup_year, pickup_month, band"""
 
+TRIPS_IN_PROGRESS_SQL = _with(*_CHAIN) + """,
+moves AS (SELECT moment, SUM(step) AS change, COUNT(*) FILTER (WHERE step > 0) AS pickups FROM (
+  SELECT tpep_pickup_datetime AS moment, 1 AS step FROM clean UNION ALL SELECT tpep_dropoff_datetime, -1 FROM clean) GROUP BY moment),
+running AS (SELECT moment, pickups, SUM(change) OVER (ORDER BY moment) AS busy FROM moves),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', MIN(moment)), date_trunc('hour', MAX(moment)), INTERVAL 1 HOUR)) AS hour_start FROM moves),
+starts AS (SELECT hour_start, COALESCE(busy, 0) AS busy FROM hours ASOF LEFT JOIN running ON running.moment <= hours.hour_start),
+inside AS (SELECT date_trunc('hour', moment) AS hour_start, SUM(pickups) AS pickups, MAX(busy) AS highest FROM running GROUP BY ALL)
+SELECT hour_start, CAST(busy AS BIGINT) AS trips_at_start, CAST(COALESCE(pickups, 0) AS BIGINT) AS pickups,
+       CAST(GREATEST(busy, COALESCE(highest, 0)) AS BIGINT) AS peak_trips
+FROM starts LEFT JOIN inside USING (hour_start)"""
+
+DAILY_DEMAND_WATCH_SQL = _with(*_CHAIN) + """,
+days AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, COUNT(*) AS n, SUM(total_amount) AS revenue FROM clean GROUP BY ALL),
+dates AS (SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS d FROM days),
+counted AS (SELECT d, COALESCE(n, 0) AS trips, revenue FROM dates LEFT JOIN days USING (d)),
+expected AS (SELECT now.d, CASE WHEN COUNT(past.d) = 4 THEN AVG(past.trips) END AS expected_trips
+  FROM counted now LEFT JOIN counted past ON now.d - past.d IN (7, 14, 21, 28) GROUP BY now.d)
+SELECT d AS pickup_date, trips, revenue, expected_trips,
+       CASE WHEN expected_trips > 0 THEN 100 * (trips - expected_trips) / expected_trips END AS deviation_pct
+FROM counted JOIN expected USING (d)"""
+
+CAB_BALANCE_BY_LOCATION_SQL = _with(*_CHAIN) + """,
+departing AS (SELECT PULocationID AS location_id, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, COUNT(*) AS n FROM clean GROUP BY ALL),
+arriving AS (SELECT DOLocationID AS location_id, CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS hour_of_day, COUNT(*) AS n FROM clean GROUP BY ALL)
+SELECT location_id, hour_of_day, COALESCE(d.n, 0) AS pickups, COALESCE(a.n, 0) AS dropoffs, COALESCE(a.n, 0) - COALESCE(d.n, 0) AS net_arrivals
+FROM departing d FULL JOIN arriving a USING (location_id, hour_of_day)"""
+
+FARE_AUDIT_SQL = _with(*_CHAIN) + """,
+routes AS (SELECT PULocationID, DOLocationID, COUNT(*) AS route_trips,
+    quantile_cont(fare_amount, 0.25) AS q1, quantile_cont(fare_amount, 0.75) AS q3 FROM clean GROUP BY ALL)
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance, fare_amount,
+       route_trips, q1 - 3 * (q3 - q1) AS low_limit, q3 + 3 * (q3 - q1) AS high_limit
+FROM clean JOIN routes USING (PULocationID, DOLocationID)
+WHERE fare_amount < q1 - 3 * (q3 - q1) OR fare_amount > q3 + 3 * (q3 - q1)"""
+
+
+def _figures(report: str, item: str, measures: str, sql: str) -> str:
+    pairs = ", ".join(f"{{'m': '{m}', 'v': CAST({m} AS DOUBLE)}}" for m in measures.split())
+    return (
+        f"SELECT '{report}' AS report, item, f.m AS measure, f.v AS value "
+        f"FROM (SELECT CAST({item} AS VARCHAR) AS item, unnest([{pairs}]) AS f FROM ({sql}))"
+    )
+
+
+DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join([
+    _figures("overview_totals", "'all'", "total_trips total_revenue avg_distance avg_duration avg_fare avg_speed", OVERVIEW_TOTALS_SQL),
+    _figures("monthly_overview", "month", "total_trips revenue avg_fare", MONTHLY_OVERVIEW_SQL),
+    _figures("day_type_summary", "day_type", "total_trips avg_fare avg_distance avg_duration avg_speed", DAY_TYPE_SUMMARY_SQL),
+    _figures("weekday_peaks", "demand_rank", "pickup_hour total_trips avg_fare", WEEKDAY_PEAKS_SQL),
+    _figures("weekend_peaks", "demand_rank", "pickup_hour total_trips avg_fare", WEEKEND_PEAKS_SQL),
+    _figures("peak_fare_comparison", "pickup_hour", "weekday_fare weekend_fare", PEAK_FARE_COMPARISON_SQL),
+    _figures("monthly_revenue", "month", "total_revenue avg_fare total_trips", MONTHLY_REVENUE_SQL),
+    _figures("revenue_per_trip", "month", "total_revenue avg_fare total_trips revenue_per_trip", REVENUE_PER_TRIP_SQL),
+    _figures("revenue_by_weekday", "pickup_day_of_week", "total_trips total_revenue avg_fare", REVENUE_BY_WEEKDAY_SQL),
+    _figures("speed_by_hour", "pickup_hour", "avg_speed_mph avg_distance_mi avg_duration_min", SPEED_BY_HOUR_SQL),
+    _figures("slowest_hours", "pickup_hour", "avg_speed_mph avg_duration_min", SLOWEST_HOURS_SQL),
+    _figures("fastest_hours", "pickup_hour", "avg_speed_mph avg_distance_mi", FASTEST_HOURS_SQL),
+    _figures("speed_by_weekday", "pickup_day_of_week", "avg_speed_mph avg_distance_mi avg_duration_min", SPEED_BY_WEEKDAY_SQL),
+    _figures("payment_summary", "payment_type", "trip_count avg_tip avg_fare avg_total tip_pct", PAYMENT_SUMMARY_SQL),
+    _figures("card_tips_by_hour", "pickup_hour", "avg_tip tip_pct trip_count", CARD_TIPS_BY_HOUR_SQL),
+    _figures("passenger_summary", "CAST(passenger_count AS BIGINT)", "trip_count avg_fare avg_distance avg_duration avg_tip", PASSENGER_SUMMARY_SQL),
+    _figures("solo_vs_group", "pickup_hour", "solo_trips group_trips", SOLO_VS_GROUP_SQL),
+])
+
+
 # Task name -> reference SQL.
 REFERENCE_SQL = {
     "trips_unified": TRIPS_UNIFIED_SQL,
@@ -656,4 +721,9 @@ REFERENCE_SQL = {
     "airport_trips_by_month": AIRPORT_TRIPS_BY_MONTH_SQL,
     "tips_by_pickup_location": TIPS_BY_PICKUP_LOCATION_SQL,
     "trip_length_bands": TRIP_LENGTH_BANDS_SQL,
+    "trips_in_progress": TRIPS_IN_PROGRESS_SQL,
+    "daily_demand_watch": DAILY_DEMAND_WATCH_SQL,
+    "cab_balance_by_location": CAB_BALANCE_BY_LOCATION_SQL,
+    "fare_audit": FARE_AUDIT_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
 }

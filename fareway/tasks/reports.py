@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import cleaning, feed_reports, reports, summaries
+from fareway.operators import audit, cleaning, feed_reports, fleet, reports, summaries
 from fareway.operators.cleaning import DEFAULT_RANGE
+from fareway.plans.dashboard import dashboard_figures, store_marts
+from fareway.plans.lake import Lake
 from fareway.tasks import common
 
 
@@ -154,3 +156,28 @@ def tips_by_pickup_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_length_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, share, mean fare and fare per mile per month and distance band."""
     return reports.trip_length_bands(common.facts(spark, data_dir))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, trips under way at its start and at its peak."""
+    return fleet.trips_in_progress(common.clean(spark, data_dir))
+
+
+def daily_demand_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's trips against the same weekday of the last four weeks."""
+    return fleet.daily_demand_watch(common.clean(spark, data_dir))
+
+
+def cab_balance_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving against departing trips per location and hour of day."""
+    return fleet.cab_balance_by_location(common.clean(spark, data_dir))
+
+
+def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare lies far outside what their route usually costs."""
+    return audit.fare_audit(common.clean(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the marts, then give every number of every report from them."""
+    return dashboard_figures(store_marts(common.clean(spark, data_dir), lake or Lake.fresh(spark, "dashboard")))
