@@ -58,7 +58,8 @@ def _minutes() -> Column:
 
 
 def _ntz(t: dt.datetime) -> Column:
-    return F.lit(t).cast("timestamp_ntz")
+    # By its text: a datetime literal is an instant, which the session's time zone would move.
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def cleaning_rules(load_range: LoadRange | None) -> list[tuple[str, Column]]:
