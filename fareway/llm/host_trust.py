@@ -2,8 +2,9 @@
 
 Trust spreads along links: what trusted hosts link to is likely fine. Distrust
 spreads against them: a host that links to blocked ones is likely bad. Both are
-personalised PageRanks over the graph of hosts, restarted at the hosts that the
-rules settle. A host is blocked when more distrust than trust reaches it.
+personalised PageRanks over the graph of hosts, restarted at the hosts with pages
+that the rules settle: trust by the share of a host's pages that are allowed,
+distrust by the share that are blocked. A host is blocked when it has more distrust than trust.
 
 Only DataFrame functions are used; links are added up per pair of hosts before
 they are joined.
@@ -62,16 +63,18 @@ def spread(seeds: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     """``(host, trust, distrust)`` of every host that either reaches.
 
     ``seeds (host, kind)`` name the trusted hosts with kind ``trust`` and the
-    blocked ones with kind ``distrust``; each has a weight of 1. ``links
-    (source, target, n)`` have one row per pair of hosts. A host shares its
-    score among its links by their number.
+    blocked ones with kind ``distrust``, a host with both in two rows. Each has
+    a weight of 1, or what a column ``weight`` says. ``links (source, target,
+    n)`` have one row per pair of hosts. A host shares its score among its links
+    by their number.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").unionAll(
         links.select(F.lit("distrust"), "target", "source", "n")
     )
     whole = ways.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     shares = work.save(ways.join(whole, ["kind", "host"]).select("kind", "host", "to", (DAMPING * F.col("n") / F.col("all")).alias("share")), "shares")
-    start = work.save(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("score")).distinct(), "seeds")
+    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
+    start = work.save(seeds.select("kind", "host", ((1 - DAMPING) * weight).alias("score")).distinct(), "seeds")
     scores = start
     for _ in range(MAX_STEPS if not shares.isEmpty() else 0):
         passed = scores.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
@@ -91,8 +94,9 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
 
     The longest fitting rule decides; ``rule`` is its host and path, or null.
     Where none fits, the host's scores decide: block if distrust exceeds trust,
-    else allow. Hosts of which a rule settles at least half of the pages, all
-    one way, start the spread. Links within a host don't count. A null url or
+    else allow. Every host with pages that a rule settles starts the spread, of
+    trust with the share of its pages that are allowed and of distrust with the
+    share that are blocked. Links within a host don't count. A null url or
     one without ``://`` has an empty host and path and no scores, so it is
     allowed. Null pages have no links. Repeated rows are each returned, and
     their links count each time. Other columns are ignored.
@@ -103,9 +107,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     judged = urls.join(ruled, ["host", "path"], "left")
 
     of = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
-    shares = judged.where("host <> ''").groupBy("host").agg(of("allow").alias("allowed"), of("block").alias("blocked"))
-    kind = F.when(F.col("allowed") >= 0.5, "trust").when(F.col("blocked") >= 0.5, "distrust")
-    seeds = shares.where("least(allowed, blocked) = 0 and greatest(allowed, blocked) >= 0.5").select("host", kind.alias("kind"))
+    shares = judged.where("host <> ''").groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
+    seeds = shares.unpivot("host", ["trust", "distrust"], "kind", "weight").where("weight > 0")
     targets = F.regexp_extract_all("html", F.lit(_LINK), 1)
     links = (
         pages.select(host_of(F.col("url")).alias("source"), F.explode(targets).alias("target"))

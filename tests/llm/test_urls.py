@@ -40,6 +40,20 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert found == {"bad.test": "block", "good.test": "allow", "friend.test": "allow", "farm.test": "block", "alone.test": "allow"}
 
 
+def test_hosts_with_allowed_and_blocked_pages_spread_both(spark):
+    rules = [UrlRule("block", "test", "/bad/"), UrlRule("allow", "test", "/good/")]
+    link = '<a href="http://{}/">x</a>'.format
+    mostly_bad = [(i, f"http://mixed.test/{part}/{i}", None) for i, part in enumerate(["bad", "bad", "good", "other"])]
+    mostly_good = [(10 + i, f"http://fine.test/{part}/{i}", None) for i, part in enumerate(["good", "good", "bad", "other"])]
+    pages = [*mostly_bad, *mostly_good, (20, "http://farm.test/", link("mixed.test")), (21, "http://fan.test/", link("fine.test")), (22, "http://alone.test/", None)]
+    rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert [rows[i].verdict for i in range(4)] == ["block", "block", "allow", "block"]
+    assert [rows[i].verdict for i in range(10, 14)] == ["allow", "allow", "block", "allow"]
+    assert np.allclose([rows[3].trust, rows[3].distrust, rows[13].trust, rows[13].distrust], [0.15 / 4, 0.15 / 2, 0.15 / 2, 0.15 / 4])
+    assert np.allclose([rows[20].distrust, rows[21].distrust], [0.85 * 0.15 / 2, 0.85 * 0.15 / 4])
+    assert rows[22].verdict == "allow" and rows[22].trust == rows[22].distrust == 0
+
+
 def test_spread_is_a_personalised_pagerank(spark):
     rng = np.random.default_rng(1)
     n = np.triu(rng.integers(0, 4, (8, 8)), 1) + np.tril(rng.integers(0, 2, (8, 8)), -1)
