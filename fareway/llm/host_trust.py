@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fareway.llm.workspace import Workspace
 
-#: Share of its score that a host passes on, when the spread stops, and after how many steps at the latest.
-DAMPING, TOLERANCE, MAX_STEPS = 0.85, 1e-4, 30
+#: Share of its score that a host passes on, and the change relative to a host's own score below which it counts as settled.
+DAMPING, TOLERANCE = 0.85, 1e-6
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.\-]*:)?//([^/?#"'\s>]+)"""
@@ -66,7 +66,9 @@ def spread(seeds: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     blocked ones with kind ``distrust``, a host with both in two rows. Each has
     a weight of 1, or what a column ``weight`` says. ``links (source, target,
     n)`` have one row per pair of hosts. A host shares its score among its links
-    by their number.
+    by their number. The spread goes on until it reaches no new host and every
+    score is settled: a verdict compares two scores of one host, which are both
+    tiny far from the seeds.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").unionAll(
         links.select(F.lit("distrust"), "target", "source", "n")
@@ -75,16 +77,16 @@ def spread(seeds: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     shares = work.save(ways.join(whole, ["kind", "host"]).select("kind", "host", "to", (DAMPING * F.col("n") / F.col("all")).alias("share")), "shares")
     weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
     start = work.save(seeds.select("kind", "host", ((1 - DAMPING) * weight).alias("score")).distinct(), "seeds")
-    scores = start
-    for _ in range(MAX_STEPS if not shares.isEmpty() else 0):
-        passed = scores.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        new = work.save(start.unionAll(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
-        moved = new.join(scores.withColumnRenamed("score", "was"), ["kind", "host"], "left").agg(F.max(F.abs(F.col("score") - F.coalesce("was", F.lit(0.0))))).first()[0]
+    scores, moving = start, not shares.isEmpty()
+    while moving:
+        passed = scores.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("was"))
+        parts = start.withColumn("was", F.lit(0.0)).unionAll(passed).unionAll(scores.select("kind", "host", F.lit(0.0), F.col("score")))
+        new = work.save(parts.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("was").alias("was")), "scores")
+        # A host that is newly reached had no score, so it has moved by all of its own.
+        moving = not new.where(F.col("score") - F.col("was") > TOLERANCE * F.col("score")).isEmpty()
         if scores is not start:
             work.drop(scores)
         scores = new
-        if (moved or 0) < TOLERANCE:
-            break
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -54,6 +54,15 @@ def test_hosts_with_allowed_and_blocked_pages_spread_both(spark):
     assert rows[22].verdict == "allow" and rows[22].trust == rows[22].distrust == 0
 
 
+def test_spread_reaches_hosts_behind_many_links(spark):
+    # Each of the 2,000 hosts that link to the blocked one gets a tiny share of its distrust.
+    links = [(f"near{i}", "bad", 1) for i in range(2000)] + [("far", "near0", 1), ("farther", "far", 1)]
+    found = spread(spark.createDataFrame([("bad", "distrust")], "host string, kind string"), spark.createDataFrame(links, "source string, target string, n long"), Workspace(spark, "test"))
+    rows = {r.host: r.distrust for r in found.collect()}
+    assert len(rows) == 2003
+    assert np.allclose([rows["near0"], rows["far"], rows["farther"]], [0.15 * 0.85**i / 2000 for i in (1, 2, 3)], rtol=1e-5, atol=0)
+
+
 def test_spread_is_a_personalised_pagerank(spark):
     rng = np.random.default_rng(1)
     n = np.triu(rng.integers(0, 4, (8, 8)), 1) + np.tril(rng.integers(0, 2, (8, 8)), -1)
