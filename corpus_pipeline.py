@@ -27,9 +27,30 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies, and every document without one."""
-    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of the first document of each group of near copies, and of every document without one.
+
+    Documents without an id come after those with one.
+    """
+    work = Workspace(spark, "near-copies")
+    if not docs.where("doc_id is null").isEmpty():
+        return _keep_one_by_row(docs, work)
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    copies = work.save(found.where("not kept").select("doc_id"), "copies")
+    # Usually few or none, so that only their texts are moved to find one row of each.
+    repeated = work.save(found.where("kept and n > 1").select("doc_id"), "repeated")
+    single = docs.join(copies.unionAll(repeated), "doc_id", "left_anti").select(*docs.columns)
+    return single.unionAll(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+
+
+def _keep_one_by_row(docs: DataFrame, work: Workspace) -> DataFrame:
+    """The same where some rows have no id: all rows are stored with a key of their own and compared by it."""
+    rows = work.save(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.*")
+    # Rows without text are in no group, but an id still stands for one document.
+    kept = first.groupBy("doc_id", F.when(F.col("unnamed"), F.col("row_key"))).agg(F.min("row_key").alias("row_key")).select("row_key")
+    return rows.join(work.save(kept, "kept"), "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

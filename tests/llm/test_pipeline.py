@@ -31,3 +31,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert all(kept[i] == texts[i] for i in clean | {1001}) and kept[1002] == texts[1002].replace(passage, "")
     packed = corpus_pipeline.run(spark, folder)
     assert {x.doc_id for x in packed.select("doc_id").distinct().collect()} == set(kept)
+
+
+def test_one_row_stays_of_repeated_rows_and_of_copies_without_an_id(spark):
+    r = random.Random(2)
+    a, b, c = (made_up_text(r, 40) for _ in range(3))
+    named = [(7, a), (7, a), (8, a), (3, b), (5, ""), (5, ""), (6, None)]
+    unnamed = [(None, b), (None, c), (None, c)]
+    for rows, expected in ((named, [(3, b), (5, ""), (6, None), (7, a)]), (unnamed + named, [(None, c), (3, b), (5, ""), (6, None), (7, a)])):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+        assert sorted(map(tuple, found.collect()), key=lambda x: x[0] or 0) == expected
