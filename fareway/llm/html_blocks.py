@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 
 #: A comment, an element whose content is no text, a tag, or a declaration; the last one takes what is malformed.
@@ -43,13 +45,19 @@ def _text_traits(text: str, linked: int) -> set[str]:
     return traits
 
 
-def leaf_blocks(page: str | None) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space made single; none for a null or empty page."""
+def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[Block]:
+    """The blocks of a page in order, with character references decoded and white space made single; none for a null or empty page.
+
+    With ``known``, only names among these traits are recorded, so deep pages
+    with ever new names take little memory.
+    """
     blocks: list[Block] = []
     if not page:
         return blocks
     # The open containers, each with the traits that it and those around it give to their blocks.
     around: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    # Where the open containers of each tag stand in that list.
+    opened: defaultdict[str, list[int]] = defaultdict(list)
     leaf, parts, in_link, linked, at = ("", frozenset()), [], False, 0, 0
 
     def flush() -> None:
@@ -62,7 +70,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
         linked = 0
 
     def names(attributes: str) -> frozenset[str]:
-        return frozenset(f"named {w}" for value in _NAMES.findall(attributes) for w in _WORD.findall(value.lower())) if attributes else frozenset()
+        if not attributes:
+            return frozenset()
+        found = (f"named {w}" for value in _NAMES.findall(attributes) for w in _WORD.findall(value.lower()))
+        return frozenset(found if known is None else (n for n in found if n in known))
 
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -81,10 +92,13 @@ def leaf_blocks(page: str | None) -> list[Block]:
             flush()
             leaf, in_link = ("", frozenset()), False
             if not m[2]:
-                if len(around) < 200:
-                    around.append((tag, around[-1][1] | {f"in {tag}"} | names(m[4])))
-            elif found := next((i for i in range(len(around) - 1, 0, -1) if around[i][0] == tag), 0):
-                del around[found:]
+                given, new = around[-1][1], names(m[4]) | {f"in {tag}"}
+                opened[tag].append(len(around))
+                around.append((tag, given if new <= given else given | new))
+            elif opened[tag]:
+                found = opened[tag][-1]
+                while len(around) > found:
+                    opened[around.pop()[0]].pop()
     parts.append(page[at:])
     flush()
     return blocks

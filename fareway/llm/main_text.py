@@ -48,7 +48,7 @@ class BlockLabeller:
         return found[::-1][: len(blocks)]
 
     def main_text(self, page: str | None) -> str:
-        blocks = leaf_blocks(page)
+        blocks = leaf_blocks(page, self.weights)
         return "\n\n".join(b.text for b, main in zip(blocks, self.labels(blocks), strict=True) if main) if blocks else ""
 
 

@@ -97,3 +97,12 @@ def test_main_text_of_malformed_and_empty_pages(spark):
     assert found[1] == "A & B\n\nFirst part goes on. And on.\n\nSecond part is here."
     assert found[2] == found[3] == "" and len(found) == 6
     assert leaf_blocks(None) == []
+
+
+def test_containers_count_at_any_depth():
+    page = "<div>" * 5000 + '<footer class="legal"><div><p>Terms</p></div></footer><p>Story</p>' + "</div>" * 5000 + "<p>End</p>"
+    terms, story, end = leaf_blocks(page)
+    assert {"in footer", "named legal", "in div"} <= terms.traits
+    assert "in div" in story.traits and not {"in footer", "named legal"} & story.traits
+    assert "in div" not in end.traits
+    assert "named legal" not in leaf_blocks(page, known={"named menu"})[0].traits
