@@ -13,9 +13,9 @@ from collections import defaultdict
 from collections.abc import Container
 from dataclasses import dataclass
 
-#: A comment, an element whose content is no text, a tag, or a declaration; the last one takes what is malformed.
+#: A comment, a drawing closed in its own tag, an element whose content is no text, a tag, or a declaration; the last one takes what is malformed.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(script|style|noscript|template|svg|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z!?][^>]*+(?:>|\Z)""",
     re.I | re.S,
 )

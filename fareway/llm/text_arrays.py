@@ -32,7 +32,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1), modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, BLOCK_BYTES), base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
