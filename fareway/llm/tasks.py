@@ -23,6 +23,7 @@ from fareway.llm.quality_model import AdditiveModel, score_quality, train_qualit
 from fareway.llm.substring_dedup import drop_repeated_passages
 from fareway.llm.token_rollup import TokenRollup, changes, count_tokens
 from fareway.llm.toxicity import score_toxicity, train_toxicity
+from fareway.llm.whitening import whiten
 from fareway.llm.workspace import Workspace
 
 URL_RULES = [
@@ -132,3 +133,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page, by rules and by the links between hosts."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place along the leading principal axes, in standard deviations; one row per axis."""
+    found = whiten(_table(spark, data_dir, "embeddings"))
+    axis = F.posexplode(F.arrays_zip("whitened", "explained")).alias("pos", "axis")
+    return found.select("vec_id", "n", "deviation", "identity_error", axis).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained", "identity_error"
+    )
