@@ -19,6 +19,7 @@ from fareway.llm.labels import labelled_texts
 from fareway.llm.main_text import extract_main_text
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
+from fareway.llm.periodic_runs import collapse_runs
 from fareway.llm.quality_model import AdditiveModel, score_quality, train_quality
 from fareway.llm.substring_dedup import drop_repeated_passages
 from fareway.llm.token_rollup import TokenRollup, changes, count_tokens
@@ -142,3 +143,15 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("vec_id", "n", "deviation", "identity_error", axis).select(
         "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained", "identity_error"
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, the one repeated most often, and checksums of all runs and of the text without them."""
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r["length"].alias("n")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+    found = collapse_runs(docs).withColumn("top", F.array_max(ranked))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.s")).alias("start"), F.col("top.n").alias("length"), (-F.col("top.p")).alias("period"),
+        F.expr("1000 * top.n div -top.p").alias("exponent_milli"), digest(F.array_join(lines, "")).alias("runs_sha256"), digest(F.col("text")).alias("collapsed_sha256"),
+    )

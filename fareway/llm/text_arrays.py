@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A") : ord("Z") + 1] += 32
 
+AS_IS = np.arange(256, dtype=np.uint8)
+
 #: White space: the blank and the characters from tab to carriage return.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -67,8 +69,8 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
 class Words:
     """The words of one block: where each starts and ends, and the row it belongs to."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SPACE) -> None:
-        self.data, self.offsets = FOLD[data], offsets
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SPACE, fold: np.ndarray = FOLD) -> None:
+        self.data, self.offsets = fold[data], offsets
         inside = ~separator[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -86,7 +88,7 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
-        """A hash of the bytes from each start to each end, words by default, with A-Z lower-cased."""
+        """A hash of the bytes from each start to each end, words by default, with A-Z lower-cased unless told otherwise."""
         start, end = self.start if start is None else start, self.end if end is None else end
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
