@@ -17,6 +17,7 @@ from fareway.llm.embedding_links import link_vectors
 from fareway.llm.host_trust import UrlRule, judge_urls
 from fareway.llm.labels import labelled_texts
 from fareway.llm.main_text import extract_main_text
+from fareway.llm.mixing import mix_documents, share_out, word_count
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
 from fareway.llm.periodic_runs import collapse_runs
@@ -35,6 +36,9 @@ URL_RULES = [
     UrlRule("block", "com", "/de/"),
 ]
 
+#: How much the sources of a mix weigh, in order of their names and over again.
+SOURCE_WEIGHTS = [5, 2, 1]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -155,3 +159,17 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.s")).alias("start"), F.col("top.n").alias("length"), (-F.col("top.p")).alias("period"),
         F.expr("1000 * top.n div -top.p").alias("exponent_milli"), digest(F.array_join(lines, "")).alias("runs_sha256"), digest(F.col("text")).alias("collapsed_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes from every document, for sources to have their weights' shares."""
+    work = Workspace(spark, "source-mix")
+    docs = _table(spark, data_dir, "documents")
+    # Saved without texts, so that these are read and counted once.
+    sized = work.save(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text").cast("string")).alias("size")), "sized")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.asc_nulls_last("source")).collect()
+    weights = [SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i in range(len(sources))]
+    targets = [(s.source, s["size"], t) for s, t in zip(sources, share_out([s["size"] for s in sources], weights), strict=True)]
+    mixed = mix_documents(sized, {"source": [(name, target) for name, _, target in targets]})
+    known = F.broadcast(spark.createDataFrame(targets, "name string, source_size long, target double"))
+    return mixed.join(known, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
