@@ -52,6 +52,16 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp, read as wall-clock time."""
+    return epoch_seconds(ts) * 1_000_000 + (F.date_part(F.lit("SECOND"), _col(ts)) % 1 * 1_000_000).cast("long")
+
+
+def hour_index(ts: Column | str) -> Column:
+    """Whole hours since the epoch of a zone-less timestamp, read as wall-clock time."""
+    return F.floor(epoch_seconds(ts) / 3600).cast("int")
+
+
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Fractional minutes between the whole-second pickup and dropoff times."""
     return (epoch_seconds(dropoff) - epoch_seconds(pickup)) / F.lit(60)

@@ -1,15 +1,20 @@
-"""Checks on what was charged: unusual fares, and refunds against the trips they reverse."""
+"""Checks on what was charged: unusual fares, trips reported twice, and refunds against the trips they reverse."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareway.functions.columns import epoch_seconds
+from fareway.schema import SOURCE_COLUMNS
+
 ROUTE = ["PULocationID", "DOLocationID"]
 #: How many quartile ranges beyond the quartiles a fare may lie.
 FENCE = 3
 #: Most routes whose limits are sent to every task; beyond it, trips and limits are joined by a shuffle.
 BROADCAST_MAX_ROUTES = 500_000
+#: Most seconds between two vendors' times for the same trip.
+MAX_GAP_SECONDS = 120
 
 
 def fare_audit(clean: DataFrame) -> DataFrame:
@@ -17,17 +22,23 @@ def fare_audit(clean: DataFrame) -> DataFrame:
 
     The quartiles are exact: Spark counts each distinct fare of a route on the
     map side, so a route with very many trips is still a few thousand values.
+    A missing location counts as a place of its own, so such trips are judged
+    against each other.
     """
     quartiles = F.percentile("fare_amount", F.array(F.lit(0.25), F.lit(0.75)))
     q1, q3 = F.col("q")[0], F.col("q")[1]
     limits = (
         clean.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("route_trips"), quartiles.alias("q"))
-        .select(*ROUTE, "route_trips", (q1 - FENCE * (q3 - q1)).alias("low_limit"), (q3 + FENCE * (q3 - q1)).alias("high_limit"))
+        .select(
+            *(F.col(c).alias(f"{c}_of") for c in ROUTE), "route_trips",
+            (q1 - FENCE * (q3 - q1)).alias("low_limit"), (q3 + FENCE * (q3 - q1)).alias("high_limit"),
+        )
         .checkpoint(eager=True)
     )
     if limits.count() <= BROADCAST_MAX_ROUTES:
         limits = F.broadcast(limits)
-    return clean.join(limits, ROUTE).where("fare_amount < low_limit or fare_amount > high_limit").select(
+    same_route = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in ROUTE]
+    return clean.join(limits, same_route).where("fare_amount < low_limit or fare_amount > high_limit").select(
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE, "trip_distance", "fare_amount", "route_trips", "low_limit", "high_limit"
     )
 
@@ -61,3 +72,35 @@ def refund_settlement(source: DataFrame, is_trip: Column) -> DataFrame:
         "pickup_year", "pickup_month", "trips", "revenue", "reversed_trips", "reversed_revenue",
         (F.col("revenue") - F.col("reversed_revenue")).alias("net_revenue"), "open_refunds",
     )
+
+
+def double_reported_trips(clean: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Pairs of trips that two vendors both seem to have reported.
+
+    Route and vendors aside, both pickups and both dropoffs lie at most
+    ``max_gap_seconds`` apart. Exact repeats count as one trip, and a trip that
+    matches several others is in a pair with each. Trips meet by route and
+    stretch of time: one side stands in the stretch of its pickup, the other in
+    every stretch within reach. So a busy route is many small groups, and no
+    pair is found twice.
+    """
+    trips = clean.select(*SOURCE_COLUMNS).distinct()
+    stretch = max(1, 2 * max_gap_seconds)
+    second = epoch_seconds("tpep_pickup_datetime")
+
+    def side(suffix: str) -> DataFrame:
+        kept = {
+            "VendorID": "vendor", "tpep_pickup_datetime": "pickup", "tpep_dropoff_datetime": "dropoff",
+            "trip_distance": "distance", "total_amount": "total",
+        }
+        return trips.select(*ROUTE, *(F.col(c).alias(f"{name}_{suffix}") for c, name in kept.items()), second.alias("second"))
+
+    place = lambda c: F.floor(c / stretch)
+    a = side("a").withColumn("stretch", place(F.col("second"))).drop("second")
+    reach = F.sequence(place(F.col("second") - max_gap_seconds), place(F.col("second") + max_gap_seconds))
+    b = side("b").withColumn("stretch", F.explode(reach)).drop("second")
+    gap = F.make_dt_interval(secs=F.lit(max_gap_seconds))
+    near = [F.col(f"{end}_b").between(F.col(f"{end}_a") - gap, F.col(f"{end}_a") + gap) for end in ("pickup", "dropoff")]
+    return a.join(b, [*ROUTE, "stretch"]).where(F.col("vendor_a") < F.col("vendor_b")).where(near[0] & near[1]).select(
+        *ROUTE, *(f"{name}_{s}" for name in ("vendor", "pickup", "dropoff", "distance", "total") for s in "ab")
+    )

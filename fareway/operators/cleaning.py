@@ -62,6 +62,12 @@ def _ntz(t: dt.datetime) -> Column:
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def picked_up_in(load_range: LoadRange) -> Column:
+    """Whether a row's pickup lies in the range's months."""
+    pickup = F.col("tpep_pickup_datetime")
+    return (pickup >= _ntz(load_range.lower)) & (pickup < _ntz(load_range.upper))
+
+
 def cleaning_rules(load_range: LoadRange | None) -> list[tuple[str, Column]]:
     """(reject reason, pass predicate) in the order rows are judged.
 
@@ -79,12 +85,7 @@ def cleaning_rules(load_range: LoadRange | None) -> list[tuple[str, Column]]:
         ("dropoff_missing", dropoff.isNotNull()),
     ]
     if load_range is not None:
-        rules.append(
-            (
-                "outside_load_range",
-                (pickup >= _ntz(load_range.lower)) & (pickup < _ntz(load_range.upper)),
-            )
-        )
+        rules.append(("outside_load_range", picked_up_in(load_range)))
     minutes = _minutes()
     rules.append(("duration_out_of_range", (minutes > MIN_MINUTES) & (minutes < MAX_MINUTES)))
     return rules

@@ -1,4 +1,4 @@
-"""Where and when cabs are busy: trips under way, daily demand and the balance between locations.
+"""Where and when cabs are busy: trips under way, daily demand, the balance between locations and the cabs they need.
 
 Every report aggregates the trips first, to at most one row per second,
 date or location and hour, and works on that small result from there on.
@@ -9,18 +9,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.functions.columns import epoch_seconds
+from fareway.functions.columns import hour_index
 
 #: How many earlier weeks a date is held against.
 WEEKS = 4
-
-
-def _hour_index(ts: str) -> Column:
-    """Whole hours since the epoch; zone-less times are read as wall-clock time."""
-    return F.floor(epoch_seconds(ts) / 3600).cast("int")
+#: How many similar earlier dates are given for a date.
+SIMILAR_DATES = 3
 
 
 def trips_in_progress(clean: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def trips_in_progress(clean: DataFrame) -> DataFrame:
     thousand rows, however many trips it has.
     """
     pickup, dropoff = (
-        F.struct(F.col(ts).alias("at"), _hour_index(ts).alias("hour"), F.lit(step).alias("step"))
+        F.struct(F.col(ts).alias("at"), hour_index(ts).alias("hour"), F.lit(step).alias("step"))
         for ts, step in (("tpep_pickup_datetime", 1), ("tpep_dropoff_datetime", -1))
     )
     moments = (
@@ -98,3 +95,56 @@ def cab_balance_by_location(clean: DataFrame) -> DataFrame:
     ))
     sums = clean.select(F.inline(ends)).groupBy("location_id", "hour_of_day").agg(F.sum("departs").alias("pickups"), F.sum("arrives").alias("dropoffs"))
     return sums.withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+
+
+def cabs_needed_by_location(clean: DataFrame) -> DataFrame:
+    """Per date and location, how many cabs must stand there when the day starts.
+
+    A pickup takes a cab away and a dropoff brings one, free for a pickup at
+    that instant. Every date stands alone, with the pickups and dropoffs that
+    happen on it. The need is the most by which pickups are ever ahead of
+    dropoffs. Running sums are taken inside each hour first and then over the
+    hours of the date, so a busy location is spread over many tasks.
+    """
+    ends = F.array(*(
+        F.struct(F.col(place).alias("location_id"), F.col(ts).alias("at"), F.lit(leaves).alias("leaves"), F.lit(1 - leaves).alias("comes"))
+        for place, ts, leaves in (("PULocationID", "tpep_pickup_datetime", 1), ("DOLocationID", "tpep_dropoff_datetime", 0))
+    ))
+    hour = ["location_id", "date", "hour"]
+    moments = (
+        clean.select(F.inline(ends)).groupBy("location_id", F.to_date("at").alias("date"), F.hour("at").alias("hour"), "at")
+        .agg(F.sum("leaves").alias("pickups"), F.sum("comes").alias("dropoffs"))
+    )
+    ahead = F.sum(F.col("pickups") - F.col("dropoffs"))
+    hours = (
+        moments.withColumn("ahead", ahead.over(Window.partitionBy(*hour).orderBy("at"))).groupBy(*hour)
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.max("ahead").alias("most"))
+    )
+    before = ahead.over(Window.partitionBy("location_id", "date").orderBy("hour")) - (F.col("pickups") - F.col("dropoffs"))
+    days = (
+        hours.withColumn("most", before + F.col("most")).groupBy("date", "location_id")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.max("most"), F.lit(0)).alias("cabs_needed"))
+    )
+    return days.withColumn("cabs_at_end", F.col("cabs_needed") - F.col("pickups") + F.col("dropoffs"))
+
+
+def days_like_this(clean: DataFrame) -> DataFrame:
+    """For each date, the three earlier dates whose trips per hour of day were most alike.
+
+    The difference is the sum of squares over the 24 hours; of equally similar
+    dates, the later ones come first. Trips are reduced to one row of 24 counts
+    per date before dates are compared, and only that calendar is broadcast.
+    """
+    hours = (
+        clean.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).pivot("pickup_hour", list(range(24)))
+        .agg(F.count(F.lit(1))).fillna(0)
+    )
+    days = hours.select("pickup_date", F.array(*(F.col(str(h)) for h in range(24))).alias("trips")).checkpoint(eager=True)
+    earlier = F.broadcast(days.select(F.col("pickup_date").alias("similar_date"), F.col("trips").alias("then")))
+    apart = F.aggregate(F.zip_with("trips", "then", lambda a, b: (a - b) * (a - b)), F.lit(0).cast("long"), lambda total, x: total + x)
+    rank = F.row_number().over(Window.partitionBy("pickup_date").orderBy("difference", F.desc("similar_date")))
+    return (
+        days.join(earlier, F.col("similar_date") < F.col("pickup_date")).withColumn("difference", apart)
+        .withColumn("similarity_rank", rank).where(F.col("similarity_rank") <= SIMILAR_DATES)
+        .select("pickup_date", "similarity_rank", "similar_date", "difference")
+    )

@@ -629,6 +629,49 @@ FROM clean JOIN routes USING (PULocationID, DOLocationID)
 WHERE fare_amount < q1 - 3 * (q3 - q1) OR fare_amount > q3 + 3 * (q3 - q1)"""
 
 
+DOUBLE_REPORTED_TRIPS_SQL = _with(*_CHAIN) + f""",
+trips AS (SELECT DISTINCT {_SOURCE_COLS} FROM clean)
+SELECT a.PULocationID, a.DOLocationID, a.VendorID AS vendor_a, b.VendorID AS vendor_b,
+       a.tpep_pickup_datetime AS pickup_a, b.tpep_pickup_datetime AS pickup_b, a.tpep_dropoff_datetime AS dropoff_a, b.tpep_dropoff_datetime AS dropoff_b,
+       a.trip_distance AS distance_a, b.trip_distance AS distance_b, a.total_amount AS total_a, b.total_amount AS total_b
+FROM trips a JOIN trips b ON a.PULocationID = b.PULocationID AND a.DOLocationID = b.DOLocationID AND a.VendorID < b.VendorID
+WHERE abs(epoch_us(a.tpep_pickup_datetime) - epoch_us(b.tpep_pickup_datetime)) <= 120000000
+  AND abs(epoch_us(a.tpep_dropoff_datetime) - epoch_us(b.tpep_dropoff_datetime)) <= 120000000"""
+
+FILE_WAIT_TIMES_SQL = f"""WITH files AS ({LANDED_TRIP_FILES_SQL}),
+loads AS (SELECT year * 12 + month AS up_to, TRY_CAST(updated_at AS TIMESTAMP) AS loaded FROM load_marks)
+SELECT file_name, landed_at, MIN(loaded) AS loaded_at, (epoch_us(MIN(loaded)) - epoch_us(landed_at)) / 3.6e9 AS wait_hours
+FROM files LEFT JOIN loads ON up_to >= period_year * 12 + period_month AND loaded >= landed_at GROUP BY file_name, landed_at"""
+
+CABS_NEEDED_BY_LOCATION_SQL = _with(*_CHAIN) + """,
+moves AS (SELECT PULocationID AS place, tpep_pickup_datetime AS moment, 1 AS step FROM clean
+  UNION ALL SELECT DOLocationID, tpep_dropoff_datetime, -1 FROM clean),
+running AS (SELECT CAST(moment AS DATE) AS day, place, step, SUM(step) OVER (PARTITION BY CAST(moment AS DATE), place ORDER BY moment) AS away FROM moves),
+days AS (SELECT day, place, COUNT(*) FILTER (WHERE step > 0) AS p, COUNT(*) FILTER (WHERE step < 0) AS d, CAST(GREATEST(MAX(away), 0) AS BIGINT) AS needed
+  FROM running GROUP BY day, place)
+SELECT day AS date, place AS location_id, p AS pickups, d AS dropoffs, needed AS cabs_needed, needed - p + d AS cabs_at_end FROM days"""
+
+DAYS_LIKE_THIS_SQL = _with(*_CHAIN) + """,
+counted AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, pickup_hour AS h, COUNT(*) AS n FROM clean GROUP BY ALL),
+grid AS (SELECT d, h, COALESCE(n, 0) AS n FROM (SELECT d, unnest(range(24)) AS h FROM (SELECT DISTINCT d FROM counted)) LEFT JOIN counted USING (d, h)),
+pairs AS (SELECT a.d, b.d AS other, CAST(SUM((a.n - b.n) * (a.n - b.n)) AS BIGINT) AS difference FROM grid a JOIN grid b ON a.h = b.h AND b.d < a.d GROUP BY ALL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY d ORDER BY difference, other DESC) AS place FROM pairs)
+SELECT d AS pickup_date, place AS similarity_rank, other AS similar_date, difference FROM ranked WHERE place <= 3"""
+
+# Hours are numbered from the epoch; a gap's expectation is added up hour by hour.
+VENDOR_FEED_GAPS_SQL = _with(SOURCE_ROWS_CTE) + f""",
+r AS (SELECT VendorID AS v, tpep_pickup_datetime AS t, epoch_us(tpep_pickup_datetime) / 3.6e9 AS x FROM src WHERE {_RANGE}),
+spans AS (SELECT v, CAST(floor(MIN(x)) AS BIGINT) AS a, CAST(floor(MAX(x)) AS BIGINT) AS b FROM r GROUP BY v),
+slots AS (SELECT v, hour % 168 AS slot, COUNT(*) AS hours FROM (SELECT v, unnest(range(a, b + 1)) AS hour FROM spans) GROUP BY ALL),
+sent AS (SELECT v, CAST(floor(x) AS BIGINT) % 168 AS slot, COUNT(*) AS n FROM r GROUP BY ALL),
+usual AS (SELECT v, slot, COALESCE(n, 0) / hours AS n FROM slots LEFT JOIN sent USING (v, slot)),
+gaps AS (SELECT v, x AS x0, t AS t0, LEAD(x) OVER w AS x1, LEAD(t) OVER w AS t1 FROM (SELECT DISTINCT v, t, x FROM r) WINDOW w AS (PARTITION BY v ORDER BY t)),
+touched AS (SELECT *, unnest(range(CAST(floor(x0) AS BIGINT), CAST(floor(x1) AS BIGINT) + 1)) AS hour FROM gaps WHERE x1 IS NOT NULL)
+SELECT v AS VendorID, t0 AS silent_from, t1 AS silent_until, (epoch_us(t1) - epoch_us(t0)) / 6e7 AS silent_minutes,
+       SUM(n * (LEAST(x1, hour + 1) - GREATEST(x0, hour))) AS expected_trips
+FROM touched JOIN usual USING (v) WHERE slot = hour % 168 GROUP BY v, t0, t1 HAVING expected_trips >= 10"""
+
+
 def _figures(report: str, item: str, measures: str, sql: str) -> str:
     pairs = ", ".join(f"{{'m': '{m}', 'v': CAST({m} AS DOUBLE)}}" for m in measures.split())
     return (
@@ -726,4 +769,9 @@ REFERENCE_SQL = {
     "cab_balance_by_location": CAB_BALANCE_BY_LOCATION_SQL,
     "fare_audit": FARE_AUDIT_SQL,
     "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+    "double_reported_trips": DOUBLE_REPORTED_TRIPS_SQL,
+    "file_wait_times": FILE_WAIT_TIMES_SQL,
+    "cabs_needed_by_location": CABS_NEEDED_BY_LOCATION_SQL,
+    "vendor_feed_gaps": VENDOR_FEED_GAPS_SQL,
+    "days_like_this": DAYS_LIKE_THIS_SQL,
 }

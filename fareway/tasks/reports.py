@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import audit, cleaning, feed_reports, fleet, reports, summaries
+from fareway.operators import audit, cleaning, feed_reports, feeds, fleet, reports, summaries
 from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.plans.dashboard import dashboard_figures, store_marts
 from fareway.plans.lake import Lake
+from fareway.sources.landing import landed_trip_files
 from fareway.tasks import common
 
 
@@ -178,6 +179,36 @@ def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fare_audit(common.clean(spark, data_dir))
 
 
+def double_reported_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips that two vendors both seem to have reported."""
+    return audit.double_reported_trips(common.clean(spark, data_dir))
+
+
+def file_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each landed file waited until a load covered its month."""
+    return feeds.file_wait_times(landed_trip_files(common.landed_log(spark, data_dir)), common.load_marks(spark, data_dir))
+
+
+def cabs_needed_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and location, how many cabs must stand there when the day starts."""
+    return fleet.cabs_needed_by_location(common.clean(spark, data_dir))
+
+
+def feed_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, how differently fares and distances are spread than in earlier months."""
+    return feeds.feed_drift_by_file(common.source_rows(spark, data_dir))
+
+
+def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a vendor's feed fell silent for longer than its usual traffic explains."""
+    return feeds.vendor_feed_gaps(common.source_rows(spark, data_dir).where(cleaning.picked_up_in(DEFAULT_RANGE)))
+
+
+def days_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date, the three earlier dates with the most similar hourly demand."""
+    return fleet.days_like_this(common.clean(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the marts, then give every number of every report from them."""
     return dashboard_figures(store_marts(common.clean(spark, data_dir), lake or Lake.fresh(spark, "dashboard")))
