@@ -14,6 +14,8 @@ from fareway.schema import TRIP_FILE_GLOB
 from fareway.sources.trips import landed_rows, read_trips
 
 PARTITION_KEYS = ["pickup_year", "pickup_month"]
+#: Marks the folders of rows that weren't picked up in their file's month.
+STRAY = "stray"
 
 
 def add_lineage(rows: DataFrame, ingested_at: dt.datetime | Column | None = None) -> DataFrame:
@@ -52,24 +54,30 @@ def bronze_rows(
 def write_bronze(rows: DataFrame, bronze_path: str) -> int:
     """Replace the whole bronze table with ``rows``; return rows written.
 
-    Rows picked up in their file's month are written where they are read. The
-    few others would leave a tiny file per task and month, so they are first
-    brought together by month; Spark splits a month that is large.
+    Rows are written where they are read, strays apart from those picked up in
+    their file's month. The few strays leave a tiny file per task and month, so
+    they are then read back and brought together by month; Spark splits a month
+    that is large.
     """
     seen = Observation("bronze")
     year, month = file_period("file_name")
     at_home = F.coalesce((F.col("pickup_year") == year) & (F.col("pickup_month") == month), F.lit(False))
-    strays = rows.where(~at_home).hint("rebalance", *PARTITION_KEYS)
+    placed = rows.withColumn(STRAY, ~at_home)
+    layout = [STRAY, *PARTITION_KEYS]
+    placed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*layout).parquet(bronze_path)
+    strays = rows.sparkSession.read.schema(placed.schema).parquet(bronze_path).where(STRAY).checkpoint(eager=True)
     (
-        rows.where(at_home).unionByName(strays)
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_KEYS)
-        .parquet(bronze_path)
+        strays.hint("rebalance", *PARTITION_KEYS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(bronze_path)
     )
     return int(seen.get["rows"])
 
 
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze rows as they were written."""
+    return spark.read.parquet(bronze_path).drop(STRAY)
+
+
 def ingest_bronze(
     spark: SparkSession,
     sources: Sequence[tuple[str, T.StructType]],

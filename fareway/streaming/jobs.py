@@ -62,7 +62,7 @@ def stream_validation(
     """Judge each landed file against the raw rules as it arrives.
 
     A micro-batch holds whole files only, so a file is judged on all its
-    rows. Results replace that file's partition of the results table, which
+    rows. Don't set ``max_files_per_trigger`` where files land in parts. Results replace that file's partition of the results table, which
     makes a replayed batch harmless.
     """
 

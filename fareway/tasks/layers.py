@@ -14,7 +14,7 @@ from fareway.functions.columns import file_period, month_index
 from fareway.operators import cleaning, reconcile, summaries
 from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange
 from fareway.plans import refresh, silver, watermark
-from fareway.plans.bronze import add_lineage, ingest_bronze
+from fareway.plans.bronze import add_lineage, ingest_bronze, read_bronze
 from fareway.plans.gold import build_gold
 from fareway.plans.lake import Lake
 from fareway.plans.warehouse import build_models, publish_gold
@@ -39,7 +39,7 @@ def _ingest(spark: SparkSession, data_dir: str, lake: Lake | None, label: str) -
 def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild bronze from every landed row and return it."""
     lake = _ingest(spark, data_dir, lake, "bronze")
-    return spark.read.parquet(lake.bronze)
+    return read_bronze(spark, lake.bronze)
 
 
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def late_month_reload(
         )
     window = LoadRange(start, mark)
     late = (
-        late_clean_trips(cleaning.clean_trips(spark.read.parquet(lake.bronze), window))
+        late_clean_trips(cleaning.clean_trips(read_bronze(spark, lake.bronze), window))
         .groupBy("pickup_year", "pickup_month")
         .agg(F.count(F.lit(1)).alias("late_clean_rows"))
         .checkpoint(eager=True)
@@ -187,7 +187,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | None =
     daily = summaries.daily_summary(summaries.hourly_stats(cleaning.staged_trips(facts)))
     return reconcile.layer_reconciliation(
         reconcile.month_spine(spark, DEFAULT_RANGE),
-        spark.read.parquet(lake.bronze),
+        read_bronze(spark, lake.bronze),
         spark.read.parquet(lake.silver),
         facts,
         spark.read.parquet(lake.gold("fct_hourly_summary")),
@@ -263,7 +263,7 @@ def gated_load(
     return (
         load.files.select("file_name", "passed", "failed_rules")
         .join(rows(common.source_rows(spark, data_dir), "source_rows"), "file_name")
-        .join(rows(spark.read.parquet(lake.bronze), "bronze_rows"), "file_name", "left")
+        .join(rows(read_bronze(spark, lake.bronze), "bronze_rows"), "file_name", "left")
         .join(rows(silver.read_silver(spark, lake.silver), "silver_rows"), "file_name", "left")
         .fillna(0, ["bronze_rows", "silver_rows"])
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fareway.operators import profiling, quality, summaries
 from fareway.operators.quality import Rule
-from fareway.plans.refresh import QualityGateError
 from fareway.schema import TRIP_TABLES
 from fareway.sources import landing
 from fareway.sources.trips import landed_rows, read_layout
@@ -56,19 +55,11 @@ def file_suite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the landed files may be loaded; see ``enforce_gate``."""
+    """Whether the landed files may be loaded; the gated load stops on a gate that fails."""
     summary = quality.file_suite_summary(quality.raw_file_validation(_landed(spark, data_dir)))
     return quality.quality_gate(summary)
 
 
-def enforce_gate(gate: DataFrame) -> None:
-    """Raise ``QualityGateError`` unless the gate's one row says it passed."""
-    row = gate.first()
-    if row is None or not row.gate_passed:
-        failed = [] if row is None else list(row.failed_files)
-        raise QualityGateError(f"quality gate failed; failing files: {failed}")
-
-
 DEFAULT_COLUMN_RULE = Rule("passengers_1_to_9", "passenger_count", "between", 1, 9, mostly=0.95)
 
 

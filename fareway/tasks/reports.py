@@ -8,7 +8,7 @@ from fareway.operators import audit, cleaning, feed_reports, feeds, fleet, repor
 from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.plans.dashboard import dashboard_figures, store_marts
 from fareway.plans.lake import Lake
-from fareway.sources.landing import landed_trip_files
+from fareway.sources import landing
 from fareway.tasks import common
 
 
@@ -186,7 +186,7 @@ def double_reported_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each landed file waited until a load covered its month."""
-    return feeds.file_wait_times(landed_trip_files(common.landed_log(spark, data_dir)), common.load_marks(spark, data_dir))
+    return feeds.file_wait_times(landing.landed_trip_files(common.landed_log(spark, data_dir)), common.load_marks(spark, data_dir))
 
 
 def cabs_needed_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fareway.operators.cleaning import LoadRange
 from fareway.plans import silver, watermark
-from fareway.plans.bronze import ingest_bronze
+from fareway.plans.bronze import bronze_rows, ingest_bronze, read_bronze
+from fareway.plans.gold import payment_dimension, time_dimension
 from fareway.plans.lake import Lake
 from fareway.schema import LAYOUT_2023, LAYOUT_2023_10, TRIP_TABLES
 from fareway.sources.trips import read_trips, trip_table_sources
@@ -141,3 +143,70 @@ def test_gold_tables_publish_and_models_build(spark, data_root):
 
 def test_trip_tables_are_declared(spark):
     assert [n for n, _ in TRIP_TABLES] == ["trip_records", "trip_records_v2"]
+
+
+def test_bronze_holds_every_row_with_strays_of_a_month_together(spark, data_root, scratch):
+    sources = trip_table_sources(f"{data_root}/odd")
+    expected = bronze_rows(spark, sources).drop("ingested_at")
+    assert ingest_bronze(spark, sources, f"{scratch}/bronze") == expected.count()
+    stored = read_bronze(spark, f"{scratch}/bronze")
+    assert stored.columns == bronze_rows(spark, sources).columns
+    assert stored.drop("ingested_at").exceptAll(expected).isEmpty()
+    assert stored.select("ingested_at").distinct().count() == 1
+
+
+def test_a_stopped_load_goes_on_with_uncommitted_months(spark, data_root, scratch, monkeypatch):
+    lake, months = Lake(scratch), LoadRange((2023, 1), (2023, 5))
+    ingest_bronze(spark, trip_table_sources(f"{data_root}/sf0.001"), lake.bronze)
+    load, loaded = silver.load_months, []
+
+    def stops_in_april(spark, bronze, stored, which):
+        loaded.extend(which)
+        done = load(spark, bronze, stored, which)
+        if which == [(2023, 4)]:
+            raise RuntimeError("made-up stop after writing, before the commit")
+        return done
+
+    run = lambda: silver.load_incremental(spark, lake.bronze, lake.silver, lake.load_marks, months)
+    monkeypatch.setattr(silver, "load_months", stops_in_april)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        run()
+    assert loaded == [(2023, m) for m in (1, 2, 3, 4)]
+    monkeypatch.setattr(silver, "load_months", load)
+    assert [(x.year, x.month) for x in run()] == [(2023, 4), (2023, 5)]
+    full = Lake(f"{scratch}/full")
+    silver.load_full(spark, lake.bronze, full.silver, full.load_marks, months)
+    assert _rows(silver.read_silver(spark, lake.silver)) == _rows(silver.read_silver(spark, full.silver))
+
+
+def test_late_months_replace_what_silver_held(spark, data_root, scratch):
+    data, lake = f"{data_root}/sf0.01", Lake(scratch)
+    layers.silver_full_load(spark, data, lake=lake)
+    before = silver.read_silver(spark, lake.silver)
+    counts = {(r.pickup_year, r.pickup_month): r["count"] for r in before.groupBy("pickup_year", "pickup_month").count().collect()}
+    reloaded = layers.late_month_reload(spark, data, lake=lake).collect()
+    assert reloaded and all(r.clean_rows == counts[r.year, r.month] >= r.late_clean_rows > 0 for r in reloaded)
+    after = silver.read_silver(spark, lake.silver).groupBy("pickup_year", "pickup_month").count().collect()
+    assert {(r.pickup_year, r.pickup_month): r["count"] for r in after} == counts
+
+
+def test_labels_of_both_dimensions(spark):
+    hours = {r.hour: (r.time_of_day, r.is_rush_hour) for r in time_dimension(spark).collect()}
+    parts = {"Night": [*range(6), 22, 23], "Morning": range(6, 12), "Afternoon": range(12, 18), "Evening": range(18, 22)}
+    assert hours == {h: (name, h in (7, 8, 9, 17, 18, 19)) for name, of_day in parts.items() for h in of_day}
+    names = ["Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip"]
+    assert sorted(map(tuple, payment_dimension(spark).collect())) == list(enumerate(names))
+
+
+def test_results_are_the_same_in_another_time_zone(spark, data_root):
+    from fareway.tasks import reports
+
+    queries = (reports.cabs_needed_by_location, reports.double_reported_trips, reports.monthly_overview, reports.vendor_feed_gaps, reports.file_wait_times)
+    read = lambda: [sorted(map(str, q(spark, f"{data_root}/odd").collect())) for q in queries]
+    zone, here = spark.conf.get("spark.sql.session.timeZone"), read()
+    try:
+        # A zone whose clocks change in March and November.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert read() == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -95,3 +95,20 @@ def test_streamed_summary_updates_late_months_without_double_counting(spark, tmp
 def test_stream_reads_both_layouts(spark, tmp_path):
     layouts = _landing(tmp_path)
     assert landed_stream(spark, layouts).isStreaming
+
+
+def test_a_file_in_parts_is_one_file(spark, tmp_path):
+    layouts = _landing(tmp_path)
+    folder = tmp_path / "landing" / "v1"
+    name = "yellow_tripdata_2023-03"
+    whole = pq.read_table(folder / f"{name}.parquet")
+    (folder / f"{name}.parquet").unlink()
+    for i in range(3):
+        pq.write_table(whole.slice(10 * i, 10), folder / f"{name}.part-{i}.parquet")
+    results, bronze = str(tmp_path / "validation"), str(tmp_path / "bronze")
+    jobs.stream_validation(spark, layouts, results, str(tmp_path / "ckpt"))
+    found = jobs.read_validation(spark, results).where(F.col("file_name") == f"{name}.parquet").collect()
+    assert found and {r.checked_rows for r in found} == {30}
+    jobs.stream_bronze(spark, layouts, bronze, str(tmp_path / "ckpt2"), max_files_per_trigger=1)
+    rows = spark.read.parquet(bronze).where(F.col("file_name") == f"{name}.parquet")
+    assert rows.count() == 30 and rows.where(~F.col("source_file").endswith(f"/{name}.parquet")).isEmpty()
