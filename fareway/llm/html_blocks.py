@@ -23,6 +23,8 @@ _MARKUP = re.compile(
 _CONTAINERS = frozenset("html head body header footer nav main article section aside div form fieldset ul ol dl table thead tbody tfoot tr figure blockquote details dialog menu select".split())
 _LEAVES = frozenset("title p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption legend pre address summary option textarea button label hr".split())
 _SPACES = frozenset(["br", "img", "input", "wbr"])
+#: What an element inside one of these is called also says what it is to the article: its header isn't the site's.
+_ARTICLES = frozenset(["in article", "in main"])
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -59,13 +61,19 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
     # Where the open containers of each tag stand in that list.
     opened: defaultdict[str, list[int]] = defaultdict(list)
     leaf, parts, in_link, linked, at = ("", frozenset()), [], False, 0, 0
+    title = ""
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, title
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, {*around[-1][1], f"is {leaf[0]}", *leaf[1], *_text_traits(text, linked)}))
+                traits = {*around[-1][1], f"directly in {around[-1][0]}", f"is {leaf[0]}", *leaf[1], *_text_traits(text, linked)}
+                if leaf[0] == "title":
+                    title = title or text
+                elif title.startswith(text):
+                    traits.add("opens the title")
+                blocks.append(Block(text, traits))
             parts.clear()
         linked = 0
 
@@ -93,6 +101,9 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
             leaf, in_link = ("", frozenset()), False
             if not m[2]:
                 given, new = around[-1][1], names(m[4]) | {f"in {tag}"}
+                if given & _ARTICLES:
+                    own = {f"{t} of an article" for t in new}
+                    new |= own if known is None else {t for t in own if t in known}
                 opened[tag].append(len(around))
                 around.append((tag, given if new <= given else given | new))
             elif opened[tag]:
@@ -101,4 +112,8 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
                     opened[around.pop()[0]].pop()
     parts.append(page[at:])
     flush()
+    if any(b.traits & _ARTICLES for b in blocks):
+        for b in blocks:
+            if not b.traits & _ARTICLES:
+                b.traits.add("outside the article")
     return blocks

@@ -58,30 +58,44 @@ def _around(r: random.Random, kind: str) -> str:
     elif kind == "sidebar":
         inner = f"<h3>{_words(r, 1, 4)}</h3>" + (_links(r, "li") if r.random() < 0.6 else f"<p>{_sentences(r, 1, 3)}</p>")
     elif kind == "header":
-        inner = r.choice((f"<h1>{_words(r, 1, 4)}</h1>", f"<a href=/>{_words(r, 1, 3)}</a>", f"<p>{_sentences(r, 1, 1)}</p>"))
+        site = f"<h1>{_words(r, 1, 4)}</h1>"
+        inner = r.choice((site, site, site, f"<a href=/>{_words(r, 1, 3)}</a>", f"<p>{_sentences(r, 1, 1)}</p>"))
     else:
         inner = r.choice(("{}", "<p>{}</p>", "<span>{}</span>")).format(_sentences(r, 1, 3))
     return f"<{tag}{named}>{inner}</{tag}>"
 
 
-def _article(r: random.Random) -> str:
+def _headline(r: random.Random, headline: str, inside: str) -> str:
+    """The headline, by itself or in a header of the article, with what stands there beside it."""
+    h = f"<h1>{MAIN}{headline}</h1>"
+    if r.random() < 0.6:
+        return h
+    below = f"<p>{MAIN}{_sentences(r, 1, 2)}</p>" if r.random() < 0.3 else ""
+    tag, name = r.choice((("header", ""), ("header", ' class="entry-header"'))) if inside in ("article", "main") else ("div", ' class="title"')
+    return f"<{tag}{name}>{h}{below}</{tag}>"
+
+
+def _article(r: random.Random, headline: str) -> str:
     tag = r.choice(("article", "article", "main", "section", "div", "div"))
     name = r.choice(_ARTICLE)
-    parts = [f"<h1>{MAIN}{_words(r, 1, 10)}</h1>"] if r.random() < 0.8 else []
+    parts = [_headline(r, headline, tag)] if r.random() < 0.8 else []
     for _ in range(r.choice((1, 2, 4, 8, 12))):
         kind = r.random()
-        if kind < 0.75:
+        if kind < 0.7:
             parts.append(r.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><b>{}<br>")).format(MAIN + _sentences(r, 1, r.choice((1, 3, 9)))))
-        elif kind < 0.83:
+        elif kind < 0.77:
             parts.append(f"<{(h := r.choice(('h2', 'h3')))}>{MAIN}{_words(r, 1, 8)}</{h}>")
-        elif kind < 0.9:
+        elif kind < 0.83:
             parts.append("<ul>" + "".join(f"<li>{MAIN}{_words(r, 1, 12)}</li>" for _ in range(r.randint(2, 5))) + "</ul>")
-        elif kind < 0.95:
+        elif kind < 0.87:
             parts.append(f"<blockquote><p>{MAIN}{_sentences(r, 1, 2)}</p></blockquote>")
         else:
             parts.append(_around(r, r.choice(("advert", "share", "form", "sidebar", "notice"))))
-    if r.random() < 0.15:
-        parts.append(_around(r, "comments"))
+    if r.random() < 0.3:
+        # Readers' comments at the end or between paragraphs; what follows may be short.
+        parts.insert(r.randint(1, len(parts)) if parts else 0, _around(r, "comments"))
+        if r.random() < 0.3:
+            parts.append(f"<p>{MAIN}{_words(r, 1, 8).capitalize()}.</p>")
     named = f' class="{name}"' if name else ""
     return f"<{tag}{named}>{''.join(parts)}</{tag}>"
 
@@ -92,9 +106,11 @@ def labelled_pages(n: int = 600, seed: int = 11) -> list[str]:
     for _ in range(n):
         before = [_around(r, k) for k in ("header", "menu", "notice", "advert", "sidebar", "share") if r.random() < 0.5]
         after = [_around(r, k) for k in ("share", "comments", "sidebar", "form", "advert", "notice", "footer") if r.random() < 0.45]
-        article = _article(r) if r.random() < 0.95 else ""
+        headline = _words(r, 1, 10)
+        article = _article(r, headline) if r.random() < 0.95 else ""
         if r.random() < 0.3:
             article = f'<div class="{r.choice(("container", "wrapper", "row", "content"))}">{article}{after.pop(0) if after else ""}</div>'
-        title = f"<head><title>{_words(r, 2, 8)}</title></head>" if r.random() < 0.9 else ""
+        named = r.choice((headline, headline, f"{headline} - {_words(r, 1, 3)}", _words(r, 2, 8)))
+        title = f"<head><title>{named}</title></head>" if r.random() < 0.9 else ""
         pages.append(f"<html>{title}<body>{''.join(before)}{article}{''.join(after)}</body></html>")
     return pages

@@ -89,7 +89,8 @@ def train_labeller(pages: Iterable[list[tuple[Block, bool]]], rounds: int = 150,
 
 def example_blocks(pages: Iterable[str]) -> list[list[tuple[Block, bool]]]:
     """The blocks of marked pages, each with whether it is marked."""
-    return [[(Block(b.text.replace(MAIN, "").strip(), b.traits), b.text.startswith(MAIN)) for b in leaf_blocks(p)] for p in pages]
+    plain = lambda page: leaf_blocks(page.replace(MAIN, ""))
+    return [[(b, marked.text.startswith(MAIN)) for b, marked in zip(plain(p), leaf_blocks(p), strict=True)] for p in pages]
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -> DataFrame:
