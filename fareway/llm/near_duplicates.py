@@ -125,7 +125,9 @@ def _pairs_across(placed: DataFrame, full: DataFrame, percent: int, work: Worksp
 
     Only values that occur in several components can be common to such a pair.
     With a set's values in order of rarity, a pair's first common value tells how
-    many more there can be.
+    many more there can be, and so how large a partner can be at most. The smaller
+    set of a pair must allow for one at least its own size; a list without such a
+    set, as of many pages from one template, needs no comparisons.
     """
     values = placed.join(full, "id").select("id", "n", "component", F.explode("full").alias("h"))
     spread = values.groupBy("h").agg(F.count("*").alias("n_sets"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -138,9 +140,17 @@ def _pairs_across(placed: DataFrame, full: DataFrame, percent: int, work: Worksp
         .select(F.col("value.h").alias("h"), "id", "n", "component", (F.col("n") - F.col("own") - F.col("at")).alias("left")),
         "full-lists",
     )
-    sizes = lists.groupBy("h", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("h").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    members = lists.join(largest, "h").withColumn("outside", F.col("component") != F.col("top.component")).drop("top", "parts")
+    reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("n")
+    open_up = F.when(reach >= F.col("n"), F.struct(reach.alias("reach"), "n"))
+    sizes = lists.groupBy("h", "component").agg(F.count("*").alias("members"), F.max(open_up["reach"]).alias("most"), F.min(open_up["n"]).alias("least"))
+    # Saved, as are other aggregates of lists below, so that Spark can split a very common value's rows in the join.
+    largest = work.save(
+        sizes.groupBy("h").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"), F.max("most").alias("most"), F.min("least").alias("least"))
+        .where("parts > 1 and most is not null"),
+        "largest",
+    )
+    possible = (reach >= F.col("n")) | ((F.col("n") <= F.col("most")) & (reach >= F.col("least")))
+    members = lists.join(largest, "h").where(possible).withColumn("outside", F.col("component") != F.col("top.component")).drop("top", "parts", "most", "least")
     outside = members.where("outside").select("h", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "component", "left")))
     enough = F.least("left", "left_x") * (100 + percent) >= percent * (F.col("n") + F.col("n_x"))
     pairs = outside.join(members, "h").where("component <> component_x and (not outside or id_x < id)").where(enough)
@@ -178,8 +188,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
 
     # max by typicality; of equally typical members, the smallest.
     heads = listed.groupBy("h").agg(F.max(F.struct("typical", (-F.col("id")).alias("minus_id"), "n")).alias("head"), F.count("*").alias("members"))
+    heads = work.save(heads.where("members > 1"), "heads")
     star = (
-        listed.join(heads.where("members > 1"), "h").where(F.col("id") != -F.col("head.minus_id"))
+        listed.join(heads, "h").where(F.col("id") != -F.col("head.minus_id"))
         .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
         .select((-F.col("head.minus_id")).alias("a"), F.col("id").alias("b"), "head.typical").distinct()
     )
@@ -188,7 +199,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
     # The most typical document that each is linked with stands for what is known of its component so far.
     known = links.groupBy(F.col("b").alias("id")).agg((-F.max(F.struct("typical", -F.col("a")))["col2"]).alias("component"))
     placed = work.save(listed.join(known, "id", "left").select("h", "id", "n", F.coalesce("component", "id").alias("component")), "placed")
-    still_open = placed.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("h")
+    still_open = work.save(placed.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("h"), "open")
     open_sets = work.save(placed.join(still_open, "h").select("id", "n", "component").distinct(), "open-sets")
     more = work.save(_confirmed(_pairs_across(open_sets, full, percent, work), full, percent), "more-links")
     component = connected_components(links.select("a", "b").unionByName(more), work)
@@ -198,5 +209,5 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
     )
     result = work.save(found, "result")
-    work.drop(each, sets, listed, full, links, placed, open_sets, more)
+    work.drop(each, sets, listed, full, heads, links, placed, still_open, open_sets, more)
     return result

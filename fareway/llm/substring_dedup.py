@@ -32,9 +32,9 @@ _SENTENCE_END[[ord("."), ord("!"), ord("?")]] = True
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per unit with words: its document, its place in bytes, its number of words and its digest."""
+    """Per unit with words: its document and text, its place in bytes, its number of words and its digest."""
     for batch in batches:
-        for first, data, offsets in text_blocks(batch.column(1)):
+        for first, data, offsets in text_blocks(batch.column("text")):
             words = Words(data, offsets, _NO_WORD)
             if not len(words.start):
                 continue
@@ -50,15 +50,17 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(len(words.start)) - np.repeat(heads, n_words)
             digest = mix(np.add.reduceat(mix(words.hashes() + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), heads))
             row = np.searchsorted(offsets, starts, "right") - 1
+            rows = pa.array(first + row)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(first + row)),
+                    batch.column("doc_id").take(rows),
+                    batch.column("version").take(rows),
                     pa.array((starts - offsets[row]).astype(np.int64)),
                     pa.array((ends - offsets[row]).astype(np.int64)),
                     pa.array(n_words.astype(np.int32)),
                     pa.array(digest.view(np.int64)),
                 ],
-                names=["doc_id", "start", "end", "n_words", "digest"],
+                names=["doc_id", "version", "start", "end", "n_words", "digest"],
             )
 
 
@@ -93,22 +95,25 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     All columns of ``docs`` stay; one that is called ``removed`` is replaced.
     A null text stays null, an empty one empty, and a text of repeats only
     becomes empty; no row is dropped. A passage repeated within one document is
-    kept once. A ``doc_id`` names one text: of repeated rows, each is treated
-    alike. A null ``doc_id`` has no rank, so its text is left whole and takes no
+    kept once. Of repeated rows, each is treated alike; different texts with the
+    same ``doc_id`` are compared like those of different documents. A null ``doc_id`` has no rank, so its text is left whole and takes no
     part in the comparison.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, start long, end long, n_words int, digest long"
-    units = work.save(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string")).mapInArrow(_units, schema), "units")
+    # Tells texts with the same id apart.
+    version, place = F.xxhash64(F.col("text").cast("string")), F.struct("doc_id", "version", "start")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, version long, start long, end long, n_words int, digest long"
+    texts = docs.where("doc_id is not null").select("doc_id", version.alias("version"), F.col("text").cast("string").alias("text"))
+    units = work.save(texts.mapInArrow(_units, schema), "units")
     # Saved, so that the join below meets a plain table on both sides and Spark can split a very common line's rows.
     original = work.save(
-        units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"),
+        units.groupBy("digest").agg(F.min(place).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"),
         "originals",
     )
-    repeats = units.join(original, "digest").where(F.struct("doc_id", "start") != F.col("original"))
+    repeats = units.join(original, "digest").where(place != F.col("original"))
     spans = work.save(
-        repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "n_words")).alias("spans"), F.sum("n_words").alias("n"))
-        .where(F.col("n") >= min_words).select(F.col("doc_id").alias("__of"), F.col("spans").alias("__spans")),
+        repeats.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end", "n_words")).alias("spans"), F.sum("n_words").alias("n"))
+        .where(F.col("n") >= min_words).select(F.col("doc_id").alias("__of"), F.col("version").alias("__version"), F.col("spans").alias("__spans")),
         "spans",
     )
     work.drop(units, original)
@@ -118,7 +123,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         return pd.DataFrame([_cut(t, s, min_words) for t, s in zip(texts, spans, strict=True)], columns=["text", "removed"])
 
     names = [c for c in docs.columns if c != "removed"]
-    joined = docs.select(*names).join(spans, F.col("doc_id") == F.col("__of"), "left")
+    joined = docs.select(*names).join(spans, (F.col("doc_id") == F.col("__of")) & (version == F.col("__version")), "left")
     touched = F.col("__spans").isNotNull()
     # Texts without repeats don't travel to Python.
     joined = joined.withColumn("__cut", cut(F.when(touched, F.col("text")), "__spans"))

@@ -52,6 +52,26 @@ def benchmark_hits(text: str | None, items: list[tuple[str | None, str | None]],
     return len(words), len(hit), sorted(found)
 
 
+def without_repeats(texts: dict[int, str], least: int = 20) -> dict[int, str]:
+    """The texts without runs of ``least`` and more words in sentences that stand earlier, by id and place."""
+    seen, kept = set(), {}
+    for doc_id in sorted(texts):
+        units = re.findall(r".*?(?:(?<=[.!?])\s|\n|\Z)", texts[doc_id], re.S)
+        run, out = [], []
+        for unit in [*filter(None, units), None]:
+            words = tuple(re.findall(r"[0-9a-z]+", unit.lower())) if unit is not None else None
+            if words in seen or words == ():
+                run.append((unit, len(words)))
+                continue
+            out += [] if sum(n for _, n in run) >= least else [u for u, _ in run]
+            run = []
+            if words:
+                seen.add(words)
+                out.append(unit)
+        kept[doc_id] = "".join(out)
+    return kept
+
+
 def made_up_text(r: random.Random, n_words: int, vocabulary: int = 400) -> str:
     """Random words with sentence ends and line breaks."""
     return "".join(f"w{r.randrange(vocabulary)}{r.choice((' ', ' ', ' ', ' ', '. ', chr(10)))}" for _ in range(n_words))

@@ -110,6 +110,36 @@ def test_repeated_passages_are_cut_from_all_but_the_first(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_cuts_of_different_texts_with_one_id(spark):
+    r = random.Random(7)
+    passage = " ".join(f"é{r.randrange(10**6)}" for _ in range(30)) + "."
+    texts = ["Erste Zeile\n" + passage, "x\n" + passage + "\nEnde", passage]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
+    found = sorted((x.doc_id, x.text) for x in drop_repeated_passages(docs).collect())
+    whole_first = [(1, texts[0]), (1, "x\nEnde"), (1, "x\nEnde"), (2, "")]
+    whole_second = [(1, "Erste Zeile\n"), (1, texts[1]), (1, texts[1]), (2, "")]
+    assert found in (sorted(whole_first), sorted(whole_second))
+
+
+def test_repeated_passages_match_a_plain_version(spark):
+    r = random.Random(8)
+    pool = [" ".join(f"W{r.randrange(300)}" for _ in range(r.choice((2, 6, 15)))) + r.choice((".", "!", "?")) for _ in range(60)]
+    texts = {i: "".join(r.choice(pool) + r.choice((" ", " ", "\n")) for _ in range(r.randrange(12))) for i in r.sample(range(1000), 150)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
+    assert {x.doc_id: x.text for x in drop_repeated_passages(docs).collect()} == plain.without_repeats(texts)
+
+
+def test_pages_of_one_template_below_the_threshold(spark):
+    # Each page shares 73 % with every other one, which makes no copies; three pages are real copies.
+    r = random.Random(9)
+    template = [f"t{i}" for i in range(400)]
+    texts = {i: " ".join([*template, *(f"own{i}-{j}" for j in range(70 + i % 3))]) for i in range(400)}
+    texts |= {1000 + i: texts[i] + f" more{r.randrange(10**6)}" for i in range(3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {x.doc_id: (x.n_shingles, x.component_id) for x in near_duplicates(docs).collect()}
+    assert found == plain.near_copies(texts)
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(30, 12))
