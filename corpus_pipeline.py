@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm import tasks
-from fareway.llm.contamination import find_benchmark_passages
+from fareway.llm.contamination import WINDOW, find_benchmark_passages, words_of
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
 from fareway.llm.quality_model import score_quality
@@ -59,8 +59,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    """Documents that hold no passage of the benchmark.
+
+    Items shorter than one window don't count: a single common word would drop
+    every document that has it.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.size(words_of(F.col("text"))) >= WINDOW)
     return find_benchmark_passages(docs, items).where("n_hit = 0").select(*docs.columns)
 
 
