@@ -20,7 +20,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     rows = [(i, t, "en", "s", len(t)) for i, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 != 0), 0) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, item), (2, made_up_text(r, 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, made_up_text(r, 20)), (3, texts[1].split()[1])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.columns, stage(spark, docs, folder)
