@@ -1,4 +1,4 @@
-"""How the feed itself behaves: how long files wait, how their values drift, and when a vendor falls silent."""
+"""How the feed itself behaves: how long files wait, what they change, how their values drift, and when a vendor falls silent."""
 
 from __future__ import annotations
 
@@ -34,6 +34,22 @@ def file_wait_times(files: DataFrame, marks: DataFrame) -> DataFrame:
     return waits.withColumn("wait_hours", (epoch_micros("loaded_at") - epoch_micros("landed_at")) / 3.6e9)
 
 
+def revenue_restatements(clean: DataFrame, files: DataFrame) -> DataFrame:
+    """Per pickup month and file of ``files``, the trips and revenue it brought and the month's totals once it had landed.
+
+    Trips of other files don't count, and a missing amount counts as 0. Files
+    that landed at the same moment count together.
+    """
+    brought = clean.groupBy("pickup_year", "pickup_month", "file_name").agg(
+        F.count(F.lit(1)).alias("new_trips"), F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("new_revenue")
+    )
+    so_far = Window.partitionBy("pickup_year", "pickup_month").orderBy("landed_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return brought.join(files.select("file_name", "landed_at"), "file_name").select(
+        "pickup_year", "pickup_month", "file_name", "landed_at", "new_trips", "new_revenue",
+        F.sum("new_trips").over(so_far).alias("trips_to_date"), F.sum("new_revenue").over(so_far).alias("revenue_to_date"),
+    )
+
+
 def feed_drift_by_file(source: DataFrame) -> DataFrame:
     """Per file and measure, how differently its values are spread than those of all earlier months.
 

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.columns import hour_index
+from fareway.schema import SOURCE_COLUMNS
 
 #: How many earlier weeks a date is held against.
 WEEKS = 4
 #: How many similar earlier dates are given for a date.
 SIMILAR_DATES = 3
+#: Largest party that leaves room for another one, and how long one would wait for the other.
+MAX_PARTY, MAX_WAIT_MINUTES = 2, 5
 
 
 def trips_in_progress(clean: DataFrame) -> DataFrame:
@@ -148,3 +151,30 @@ def days_like_this(clean: DataFrame) -> DataFrame:
         .withColumn("similarity_rank", rank).where(F.col("similarity_rank") <= SIMILAR_DATES)
         .select("pickup_date", "similarity_rank", "similar_date", "difference")
     )
+
+
+def shareable_trips(clean: DataFrame, max_wait_minutes: int = MAX_WAIT_MINUTES) -> DataFrame:
+    """Per route, how many pairs of small parties could have shared a cab.
+
+    Two trips can share if their pickups lie at most ``max_wait_minutes`` apart,
+    and each shares with one other at most. Exact repeats count as one trip.
+    Pickups that follow each other closely form a row, and a row of n trips
+    gives n // 2 pairs, the most there can be. Rows are told apart by counting
+    the long waits so far, inside each hour first and then over the hours, so a
+    busy route is spread over many tasks.
+    """
+    route, at = ["PULocationID", "DOLocationID"], F.col("tpep_pickup_datetime")
+    trips = (
+        clean.where(F.col("passenger_count") <= MAX_PARTY).select(*SOURCE_COLUMNS).distinct()
+        .groupBy(*route, hour_index(at).alias("hour"), at.alias("at")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    )
+    hour = Window.partitionBy(*route, "hour").orderBy("at")
+    wait = F.make_dt_interval(mins=F.lit(max_wait_minutes))
+    # The first pickup of an hour is judged below, against the last one of the hour before.
+    rows = trips.withColumn("row", F.sum((F.lag("at").over(hour) + wait < F.col("at")).cast("int")).over(hour)).fillna(0, ["row"])
+    parts = rows.groupBy(*route, "hour", "row").agg(F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    in_order = Window.partitionBy(*route).orderBy("hour", "row")
+    starts = F.coalesce((F.lag("last").over(in_order) + wait < F.col("first")).cast("int"), F.lit(0))
+    whole = parts.withColumn("starts", starts).withColumn("row", F.sum("starts").over(in_order)).groupBy(*route, "row").agg(F.sum("n").alias("n"))
+    sums = whole.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.expr("n div 2")).alias("shared_pairs"))
+    return sums.withColumn("cabs_saved_pct", 100 * F.col("shared_pairs") / F.col("trips"))

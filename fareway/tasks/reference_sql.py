@@ -672,6 +672,40 @@ SELECT v AS VendorID, t0 AS silent_from, t1 AS silent_until, (epoch_us(t1) - epo
 FROM touched JOIN usual USING (v) WHERE slot = hour % 168 GROUP BY v, t0, t1 HAVING expected_trips >= 10"""
 
 
+SHAREABLE_TRIPS_SQL = _with(*_CHAIN) + f""",
+trips AS (SELECT DISTINCT {_SOURCE_COLS} FROM clean WHERE passenger_count <= 2),
+waits AS (SELECT PULocationID AS a, DOLocationID AS b, tpep_pickup_datetime AS t,
+  t - LAG(t) OVER (PARTITION BY a, b ORDER BY t) > INTERVAL 5 MINUTE AS late FROM trips),
+marked AS (SELECT a, b, SUM(CAST(COALESCE(late, false) AS INTEGER)) OVER (PARTITION BY a, b ORDER BY t) AS stretch FROM waits),
+stretches AS (SELECT a, b, COUNT(*) AS n FROM marked GROUP BY a, b, stretch)
+SELECT a AS PULocationID, b AS DOLocationID, CAST(SUM(n) AS BIGINT) AS trips, CAST(SUM(n // 2) AS BIGINT) AS shared_pairs,
+       100.0 * SUM(n // 2) / SUM(n) AS cabs_saved_pct FROM stretches GROUP BY a, b"""
+
+REVENUE_RESTATEMENTS_SQL = _with(*_CHAIN) + f""",
+files AS ({LANDED_TRIP_FILES_SQL}),
+counted AS (SELECT pickup_year, pickup_month, file_name, landed_at, COALESCE(total_amount, 0) AS paid FROM clean JOIN files USING (file_name)),
+brought AS (SELECT pickup_year, pickup_month, file_name, landed_at, COUNT(*) AS new_trips, SUM(paid) AS new_revenue FROM counted GROUP BY ALL)
+SELECT b.*, (SELECT COUNT(*) FROM counted c WHERE c.pickup_year = b.pickup_year AND c.pickup_month = b.pickup_month AND c.landed_at <= b.landed_at) AS trips_to_date,
+       (SELECT SUM(paid) FROM counted c WHERE c.pickup_year = b.pickup_year AND c.pickup_month = b.pickup_month AND c.landed_at <= b.landed_at) AS revenue_to_date
+FROM brought b"""
+
+# Each trip is released at the first level where enough trips that are still held share its group.
+_PLACES = ["pickup_date", "pickup_hour", "PULocationID", "DOLocationID"]
+_RELEASE_LEVELS = [_PLACES, _PLACES[:3], ["pickup_date", "PULocationID"], ["pickup_date"]]
+PUBLIC_TRIP_RELEASE_SQL = _with(*_CHAIN) + f""",
+held0 AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+  PULocationID, DOLocationID, fare_amount, trip_distance FROM (SELECT DISTINCT {_SOURCE_COLS} FROM clean)),
+""" + ",\n".join(
+    f"sized{i} AS (SELECT *, COUNT(*) OVER (PARTITION BY {', '.join(level)}) AS size FROM held{i}),\n"
+    f"held{i + 1} AS (SELECT * EXCLUDE (size) FROM sized{i} WHERE size < 10)"
+    for i, level in enumerate(_RELEASE_LEVELS)
+) + "\n" + "\nUNION ALL ".join(
+    f"SELECT {', '.join(c if c in level else f'NULL AS {c}' for c in _PLACES)}, COUNT(*) AS trips, AVG(fare_amount) AS avg_fare, "
+    f"AVG(trip_distance) AS avg_distance FROM sized{i} WHERE size >= 10 GROUP BY {', '.join(level)}"
+    for i, level in enumerate(_RELEASE_LEVELS)
+)
+
+
 def _figures(report: str, item: str, measures: str, sql: str) -> str:
     pairs = ", ".join(f"{{'m': '{m}', 'v': CAST({m} AS DOUBLE)}}" for m in measures.split())
     return (
@@ -774,4 +808,7 @@ REFERENCE_SQL = {
     "cabs_needed_by_location": CABS_NEEDED_BY_LOCATION_SQL,
     "vendor_feed_gaps": VENDOR_FEED_GAPS_SQL,
     "days_like_this": DAYS_LIKE_THIS_SQL,
+    "shareable_trips": SHAREABLE_TRIPS_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
+    "public_trip_release": PUBLIC_TRIP_RELEASE_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import audit, cleaning, feed_reports, feeds, fleet, reports, summaries
+from fareway.operators import audit, cleaning, feed_reports, feeds, fleet, release, reports, summaries
 from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.plans.dashboard import dashboard_figures, store_marts
 from fareway.plans.lake import Lake
@@ -209,6 +209,21 @@ def days_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.days_like_this(common.clean(spark, data_dir))
 
 
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how many pairs of trips could have shared a cab."""
+    return fleet.shareable_trips(common.clean(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's trips and revenue changed as later files landed."""
+    return feeds.revenue_restatements(common.clean(spark, data_dir), landing.landed_trip_files(common.landed_log(spark, data_dir)))
+
+
+def public_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in groups of ten or more, each described as finely as its size allows."""
+    return release.public_trip_release(common.clean(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the marts, then give every number of every report from them."""
     return dashboard_figures(store_marts(common.clean(spark, data_dir), lake or Lake.fresh(spark, "dashboard")))
