@@ -7,8 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from fareway.operators.cleaning import clean_trips
 from fareway.operators.audit import double_reported_trips, fare_audit
+from fareway.operators.cleaning import clean_trips
 from fareway.operators.feeds import feed_drift_by_file, file_wait_times, vendor_feed_gaps
 from fareway.sources.trips import read_trip_tables
 from tests.rows import frame, trip
@@ -46,8 +46,7 @@ def test_drift_is_the_largest_difference_of_shares(spark, data_root, folder):
 
 
 def test_drift_of_equal_apart_and_missing_values(spark):
-    rows = [trip(file_name=_file("2023-01"), fare_amount=f, trip_distance=None) for f in (1.0, 2.0, 2.0, float("nan"))]
-    rows = [r | {"fare_amount": None if r["fare_amount"] != r["fare_amount"] else r["fare_amount"]} for r in rows]
+    rows = [trip(file_name=_file("2023-01"), fare_amount=f, trip_distance=None) for f in (1.0, 2.0, 2.0, None)]
     rows += [trip(file_name=_file("2023-02"), fare_amount=f) for f in (1.0, 2.0, 2.0)]
     rows += [trip(file_name=_file("2023-03"), fare_amount=-5.0), trip(file_name="unnamed.parquet", fare_amount=1.0)]
     found = {(r.file_name[-15:-8], r.measure): r for r in feed_drift_by_file(frame(spark, rows)).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -130,6 +131,10 @@ def test_similar_dates_are_earlier_and_the_latest_of_equal_ones(spark):
     assert found == [(2, 1, 1, 0), (3, 1, 2, 1), (3, 2, 1, 1), (4, 1, 2, 0), (4, 2, 1, 0), (4, 3, 3, 1), (6, 1, 4, 0), (6, 2, 2, 0), (6, 3, 1, 0)]
 
 
+def _files(path: str) -> list[Path]:
+    return sorted(Path(path).rglob("part-*.parquet"))
+
+
 def test_spans_come_from_stored_summaries(spark, data_root, scratch):
     clean = clean_trips(read_trip_tables(spark, f"{data_root}/sf0.001")).cache()
     path = f"{scratch}/summaries"
@@ -146,9 +151,3 @@ def test_spans_come_from_stored_summaries(spark, data_root, scratch):
         inside = [x for x in rows if int(r.first_month[-2:]) <= x.pickup_month <= int(r.last_month[-2:])]
         exact = len({(x.PULocationID, x.DOLocationID) for x in inside})
         assert r.trips == len(inside) and abs(r.routes - exact) <= 0.05 * exact
-
-
-def _files(path: str) -> list:
-    from pathlib import Path
-
-    return sorted(Path(path).rglob("part-*.parquet"))
