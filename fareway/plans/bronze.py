@@ -16,6 +16,7 @@ from fareway.sources.trips import landed_rows, read_trips
 PARTITION_KEYS = ["pickup_year", "pickup_month"]
 #: Marks the folders of rows that weren't picked up in their file's month.
 STRAY = "stray"
+LAYOUT = [STRAY, *PARTITION_KEYS]
 
 
 def add_lineage(rows: DataFrame, ingested_at: dt.datetime | Column | None = None) -> DataFrame:
@@ -51,6 +52,13 @@ def bronze_rows(
     return add_lineage(landed_rows(read_trips(spark, sources, with_source_file=True), pattern), ingested_at)
 
 
+def placed(rows: DataFrame) -> DataFrame:
+    """Bronze rows with the mark of those that weren't picked up in their file's month."""
+    year, month = file_period("file_name")
+    at_home = F.coalesce((F.col("pickup_year") == year) & (F.col("pickup_month") == month), F.lit(False))
+    return rows.withColumn(STRAY, ~at_home)
+
+
 def write_bronze(rows: DataFrame, bronze_path: str) -> int:
     """Replace the whole bronze table with ``rows``; return rows written.
 
@@ -60,15 +68,12 @@ def write_bronze(rows: DataFrame, bronze_path: str) -> int:
     that is large.
     """
     seen = Observation("bronze")
-    year, month = file_period("file_name")
-    at_home = F.coalesce((F.col("pickup_year") == year) & (F.col("pickup_month") == month), F.lit(False))
-    placed = rows.withColumn(STRAY, ~at_home)
-    layout = [STRAY, *PARTITION_KEYS]
-    placed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*layout).parquet(bronze_path)
-    strays = rows.sparkSession.read.schema(placed.schema).parquet(bronze_path).where(STRAY).checkpoint(eager=True)
+    marked = placed(rows)
+    marked.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*LAYOUT).parquet(bronze_path)
+    strays = rows.sparkSession.read.schema(marked.schema).parquet(bronze_path).where(STRAY).checkpoint(eager=True)
     (
         strays.hint("rebalance", *PARTITION_KEYS)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(bronze_path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LAYOUT).parquet(bronze_path)
     )
     return int(seen.get["rows"])
 

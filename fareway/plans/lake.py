@@ -9,6 +9,7 @@ executor can reach, so written layers survive the loss of any executor.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -66,3 +67,31 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
+
+
+def _sql_value(value: int | bool | None) -> str:
+    return "NULL" if value is None else str(value).lower()
+
+
+def clear_partitions(spark: SparkSession, path: str, partitions: Sequence[Mapping[str, int | bool | None]]) -> None:
+    """Leave the given partitions of the Parquet table at ``path`` without rows.
+
+    Each is a mapping of every partition column to its value. Spark has no
+    writer for "no rows here", so this overwrites each one from an empty view,
+    through a catalog entry that is dropped again; the table is external, so
+    dropping it leaves the files alone.
+    """
+    stored = read_if_exists(spark, path) if partitions else None
+    if stored is None:
+        return
+    tag = uuid.uuid4().hex[:12]
+    name, empty = f"fareway_cleared_{tag}", f"fareway_no_rows_{tag}"
+    stored.drop(*partitions[0]).limit(0).createOrReplaceTempView(empty)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    try:
+        for keys in partitions:
+            spec = ", ".join(f"{k}={_sql_value(v)}" for k, v in keys.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)

@@ -43,3 +43,9 @@ def landed_trip_files(landed: DataFrame, pattern: str = TRIP_FILE_GLOB) -> DataF
             "landed_at",
         )
     )
+
+
+def reissued_files(landed: DataFrame, pattern: str = TRIP_FILE_GLOB) -> DataFrame:
+    """Names of the trip files that were delivered in full more than once."""
+    complete = landed.where(F.col("file_name").rlike(glob_to_regex(pattern)) & (F.col("status") == "complete"))
+    return complete.groupBy("file_name").count().where("count > 1").select("file_name")
