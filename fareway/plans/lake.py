@@ -69,8 +69,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _sql_value(value: int | bool | None) -> str:
-    return "NULL" if value is None else str(value).lower()
+# The folder name that stands for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def clear_partitions(spark: SparkSession, path: str, partitions: Sequence[Mapping[str, int | bool | None]]) -> None:
@@ -79,18 +79,22 @@ def clear_partitions(spark: SparkSession, path: str, partitions: Sequence[Mappin
     Each is a mapping of every partition column to its value. Spark has no
     writer for "no rows here", so this overwrites each one from an empty view,
     through a catalog entry that is dropped again; the table is external, so
-    dropping it leaves the files alone.
+    dropping it leaves the files alone. Partition values are text there, as in
+    the folders' names, which is how NULL can be named too.
     """
     stored = read_if_exists(spark, path) if partitions else None
     if stored is None:
         return
     tag = uuid.uuid4().hex[:12]
     name, empty = f"fareway_cleared_{tag}", f"fareway_no_rows_{tag}"
-    stored.drop(*partitions[0]).limit(0).createOrReplaceTempView(empty)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    keys = list(partitions[0])
+    columns = stored.drop(*keys).schema
+    spark.createDataFrame([], columns).createOrReplaceTempView(empty)
+    declared = ", ".join([columns.toDDL(), *[f"{k} STRING" for k in keys]])
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{path}'")
     try:
-        for keys in partitions:
-            spec = ", ".join(f"{k}={_sql_value(v)}" for k, v in keys.items())
+        for values in partitions:
+            spec = ", ".join(f"{k}='{NULL_PARTITION if v is None else str(v).lower()}'" for k, v in values.items())
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {empty}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -15,11 +15,12 @@ from fareway.operators import quality, reports
 from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange
 from fareway.plans import silver, watermark
 from fareway.plans.bronze import bronze_rows, write_bronze
+from fareway.plans.corrections import months_changed, swap_months
 from fareway.plans.gold import build_gold
 from fareway.plans.lake import Lake, read_if_exists
 from fareway.plans.warehouse import ANALYTICS_DB, GOLD_DB, build_models, publish_gold
 from fareway.schema import TRIP_FILE_GLOB
-from fareway.sources.trips import landed_rows, read_trips
+from fareway.sources.trips import file_versions, landed_rows, read_trips
 
 RUN_LOG = "step string, status string, rows bigint, detail string"
 
@@ -65,7 +66,7 @@ class QualityGateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """What a gated load did: each file's verdict, and the rows and months written."""
+    """What a gated load did: each file's verdict, the rows of the files it loaded and the months it wrote."""
 
     files: DataFrame
     failed: list[str]
@@ -93,16 +94,30 @@ def gated_load(
 
     Silver ends up with every clean trip of the accepted files. A held file's
     trips arrive with the first run that accepts it, whatever was loaded since:
-    months at or before the bookmark are loaded again if silver lacks any of
-    their trips, and the bookmark doesn't move past a held file's month.
+    months at or before the bookmark are loaded again if the file changes them,
+    and the bookmark doesn't move past a held file's month.
+
+    The lake's ``loaded_files`` table keeps the verdict of each loaded file and
+    when that file was written. Later runs read only files that are new, were
+    written again or are held, and only the months these touch. Files that have
+    left the landing folder stay loaded.
     """
     if on_failure not in ("stop", "hold"):
         raise ValueError("on_failure must be 'stop' or 'hold'")
+    versions = file_versions(spark, sources, pattern).checkpoint(eager=True)
+    loaded = read_if_exists(spark, lake.path("loaded_files"))
     landed = landed_rows(read_trips(spark, sources), pattern)
+    if loaded is not None:
+        loaded = loaded.join(versions, ["file_name", "written_at"], "left_semi").checkpoint(eager=True)
+        due = [r.file_name for r in versions.join(loaded, "file_name", "left_anti").collect()]
+        landed = landed.where(F.col("file_name").isin(*due))
     validation = quality.raw_file_validation(landed).checkpoint(eager=True)
     for r in validation.where(~F.col("success")).orderBy("file_name", "rule").collect():
         print(f"FAILED {r.file_name}: {r.rule} on {r.column_name} (share {r.share}, needs {r.mostly})")
-    files = quality.file_suite_summary(validation)
+    files = quality.file_suite_summary(validation).join(versions, "file_name")
+    if loaded is not None:
+        files = files.unionByName(loaded)
+    files = files.checkpoint(eager=True)
     gate = quality.quality_gate(files).first()
     failed = list(gate.failed_files)
     if not gate.files_checked or (failed and on_failure == "stop"):
@@ -110,15 +125,22 @@ def gated_load(
 
     files.where(~F.col("passed")).select("file_name", "failed_rules").write.mode("overwrite").parquet(lake.path("held_files"))
     rows = bronze_rows(spark, sources, pattern).where(~F.col("file_name").isin(*failed))
-    written = write_bronze(rows, lake.bronze)
     if marks is not None and read_if_exists(spark, lake.load_marks) is None:
         watermark.copy_marks(marks, lake.load_marks)
-    stored = read_if_exists(spark, lake.load_marks)
-    mark = None if stored is None else watermark.watermark_of(stored)
-    behind = [m for m in silver.months_behind(spark, lake.bronze, lake.silver, load_range) if mark and m <= mark]
-    loads = silver.load_months(spark, lake.bronze, lake.silver, behind)
+    if loaded is None:
+        written = write_bronze(rows, lake.bronze)
+        stored = read_if_exists(spark, lake.load_marks)
+        mark = None if stored is None else watermark.watermark_of(stored)
+        behind = [m for m in silver.months_behind(spark, lake.bronze, lake.silver, load_range) if mark and m <= mark]
+        loads = silver.load_months(spark, lake.bronze, lake.silver, behind)
+    else:
+        rows = rows.where(F.col("file_name").isin(*due))
+        written = rows.count()
+        changed = [m for m, differs in months_changed(spark, lake, rows, due).items() if differs] if due else []
+        loads = swap_months(spark, lake, rows, due, changed, load_range)
     missing = [(int(m[1]), int(m[2])) for m in (re.search(r"(\d{4})-(\d{2})", name) for name in failed) if m]
     loads += silver.load_incremental(spark, lake.bronze, lake.silver, lake.load_marks, load_range, missing)
+    files.where("passed").write.mode("overwrite").parquet(lake.path("loaded_files"))
     return Load(files, failed, int(gate.files_checked), written, loads)
 
 

@@ -95,3 +95,17 @@ def read_trip_tables(
 def landed_rows(source: DataFrame, pattern: str = TRIP_FILE_GLOB) -> DataFrame:
     """Keep rows whose landed file name matches the trip-file glob."""
     return source.where(F.col("file_name").rlike(glob_to_regex(pattern)))
+
+
+def file_versions(
+    spark: SparkSession, sources: Sequence[tuple[str, T.StructType]], pattern: str = TRIP_FILE_GLOB
+) -> DataFrame:
+    """Each landed trip file and when it was last written; reads no other column."""
+
+    def names(path: str, layout: T.StructType) -> DataFrame:
+        name = "file_name" if "file_name" in layout.names else "_metadata.file_name"
+        written = F.col("_metadata.file_modification_time").alias("written_at")
+        return spark.read.schema(layout).parquet(path).select(F.col(name).alias("file_name"), written)
+
+    found = reduce(DataFrame.unionAll, [names(*source) for source in sources])
+    return landed_rows(found, pattern).groupBy("file_name").agg(F.max("written_at").alias("written_at"))
