@@ -3,8 +3,9 @@
 On the unit sphere, a cosine of at least ``c`` is a distance of at most
 ``sqrt(2 - 2c)``, called epsilon here. Vectors are sorted by the cells, one
 epsilon wide, that they fall into along the leading principal axes. The sorted
-sequence is cut into blocks. Two blocks whose ranges along the axes lie more
-than epsilon apart hold no link and never meet. The others are joined by halving
+sequence is cut into blocks, as few as keep all cores at work and fit into a
+task's memory, since a block is sent to every block near it. Two blocks whose
+ranges along the axes lie more than epsilon apart hold no link and never meet. The others are joined by halving
 both sequences again and again, with the same test for each pair of halves,
 until the pieces are small enough to compare all their vectors at once.
 
@@ -15,6 +16,7 @@ yields no more rows than it has vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +31,8 @@ from fareway.llm.workspace import Workspace
 
 COSINE = 0.95
 AXES = 4
-#: Vectors in a block, and in the smallest pieces that are compared whole.
-BLOCK, PIECE = 4096, 512
+#: Bytes of vectors that a block may hold, vectors in the smallest pieces that are compared whole, and pairs of blocks for each core.
+BLOCK_BYTES, PIECE, PAIRS_PER_CORE = 1 << 25, 512, 4
 
 _BLOCK_SCHEMA = "block long, low array<double>, high array<double>, ids binary, copies binary, vectors binary, places binary"
 
@@ -91,6 +93,12 @@ def _join_blocks(group: pd.DataFrame, cosine: float, axes: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[root[found]]})
 
 
+def block_size(count: int, length: int, cores: int) -> int:
+    """Vectors in a block, so that all pairs of blocks keep ``cores`` busy, or fewer where a block would grow too large."""
+    blocks = math.ceil(math.sqrt(2 * PAIRS_PER_CORE * cores))
+    return max(PIECE, min(math.ceil(count / blocks), BLOCK_BYTES // (8 * length)))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, axes: int = AXES) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors (vec_id, embedding)``.
 
@@ -136,7 +144,8 @@ def _links(distinct: DataFrame, length: int, cosine: float, axes: int, work: Wor
                 yield pd.DataFrame({"id": b.id, "copies": b.copies, "unit": list(v / np.linalg.norm(v, axis=1, keepdims=True))})
 
     units = work.save(distinct.select("id", "copies", "v").mapInPandas(scale, "id long, copies long, unit array<double>"), "units")
-    components = PCA(k=axes, inputCol="x", outputCol="y").fit(units.select(array_to_vector("unit").alias("x"))).pc.toArray() if units.count() > 1 else np.eye(length, axes)
+    count = units.count()
+    components = PCA(k=axes, inputCol="x", outputCol="y").fit(units.select(array_to_vector("unit").alias("x"))).pc.toArray() if count > 1 else np.eye(length, axes)
     eps = float(np.sqrt(2 - 2 * cosine))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,17 +155,27 @@ def _links(distinct: DataFrame, length: int, cosine: float, axes: int, work: Wor
 
     placed = units.mapInPandas(place, "id long, copies long, unit array<double>, place array<double>, cell array<int>")
 
+    size = block_size(count, length, distinct.sparkSession.sparkContext.defaultParallelism)
+
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def block(part: pd.DataFrame) -> pd.DataFrame:
+            at = np.stack(part.place)
+            return pd.DataFrame({
+                "block": [int(part.id.min())], "low": [at.min(0)], "high": [at.max(0)], "ids": [part.id.to_numpy(np.int64).tobytes()],
+                "copies": [part.copies.to_numpy(np.int64).tobytes()], "vectors": [np.stack(part.unit).tobytes()], "places": [at.tobytes()],
+            })
+
+        # Ranges are of about equal size, not exactly; one much above its share becomes several blocks.
+        held = pd.DataFrame()
         for b in batches:
-            for i in range(0, len(b), BLOCK):
-                part = b.iloc[i : i + BLOCK]
-                at = np.stack(part.place)
-                yield pd.DataFrame({
-                    "block": [int(part.id.min())], "low": [at.min(0)], "high": [at.max(0)], "ids": [part.id.to_numpy(np.int64).tobytes()],
-                    "copies": [part.copies.to_numpy(np.int64).tobytes()], "vectors": [np.stack(part.unit).tobytes()], "places": [at.tobytes()],
-                })
-
-    ordered = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
+            held = pd.concat([held, b]) if len(held) else b
+            while len(held) > 1.5 * size:
+                yield block(held.iloc[:size])
+                held = held.iloc[size:]
+        if len(held):
+            yield block(held)
+
+    ordered = placed.repartitionByRange(max(1, math.ceil(count / size)), "cell", "id").sortWithinPartitions("cell", "id")
     stored = work.save(ordered.mapInPandas(blocks, _BLOCK_SCHEMA), "blocks")
 
     # Blocks can only hold links if they cover the same or neighbouring cells of the first axis.

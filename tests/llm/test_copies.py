@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fareway.llm import embedding_links
 from fareway.llm.components import connected_components
 from fareway.llm.contamination import find_benchmark_passages
-from fareway.llm.embedding_links import link_vectors
+from fareway.llm.embedding_links import block_size, link_vectors
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.substring_dedup import drop_repeated_passages
 from fareway.llm.workspace import Workspace
@@ -140,7 +142,17 @@ def test_pages_of_one_template_below_the_threshold(spark):
     assert found == plain.near_copies(texts)
 
 
-def test_vector_links_match_all_pairs(spark):
+def test_blocks_grow_with_the_vectors_up_to_a_tasks_memory():
+    sent = lambda n: n * math.ceil(n / block_size(n, 64, 8))
+    assert sent(250_000) <= 1.1 * 5 * sent(50_000)
+    assert [block_size(n, 64, 8) for n in (0, 1000, 10**9)] == [512, 512, 65536]
+    assert block_size(10**9, 10**6, 8) == 512
+
+
+@pytest.mark.parametrize("size", [None, 60])
+def test_vector_links_match_all_pairs(spark, monkeypatch, size):
+    if size:
+        monkeypatch.setattr(embedding_links, "block_size", lambda *_: size)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(30, 12))
     vectors = [c + rng.normal(size=12) * s for c in centres for s in (0, 0, 0.05, 0.1, 0.2, 0.25, 0.3)]
