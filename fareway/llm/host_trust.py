@@ -12,6 +12,7 @@ they are joined.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,14 @@ from fareway.llm.workspace import Workspace
 
 #: Share of its score that a host passes on, and the change relative to a host's own score below which it counts as settled.
 DAMPING, TOLERANCE = 0.85, 1e-6
+#: Hosts and paths of rules that are sent whole to every executor, in characters.
+BROADCAST_CHARACTERS = 50_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.\-]*:)?//([^/?#"'\s>]+)"""
 
+_RULE = "struct<length int, rule string, verdict string, path string>"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -45,18 +50,27 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _best_rules(urls: DataFrame, rules: list[UrlRule]) -> DataFrame:
-    """The longest rule that fits each distinct ``(host, path)``; of equally long ones, the last in the alphabet."""
-    known = urls.sparkSession.createDataFrame([(r.host, r.path, r.verdict) for r in rules], "rule_host string, rule_path string, rule_verdict string")
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    rule = F.concat("rule_host", "rule_path")
-    return (
-        urls.select("host", "path").distinct().withColumn("rule_host", F.explode(parents)).join(known, "rule_host")
-        .where(F.startswith("path", "rule_path")).groupBy("host", "path")
-        .agg(F.max(F.struct(F.length(rule).alias("length"), rule.alias("rule"), F.col("rule_verdict").alias("verdict"))).alias("best"))
-        .select("host", "path", "best.rule", F.col("best.verdict").alias("ruled"))
-    )
+def with_rules(urls: DataFrame, rules: list[UrlRule]) -> DataFrame:
+    """``urls (host, path, ...)`` with the longest ``rule`` that fits and what it says, ``ruled``; of equally long ones, the last in the alphabet.
+
+    Rules for hosts of ``n`` labels are looked up by a url's last ``n`` labels,
+    and urls stay where they are read. Only rules of more than
+    ``BROADCAST_CHARACTERS`` are joined as a table that Spark may shuffle.
+    """
+    small = sum(len(r.host + r.path) for r in rules) <= BROADCAST_CHARACTERS
+    by_host = defaultdict(list)
+    for r in rules:
+        by_host[r.host].append((len(r.host + r.path), r.host + r.path, r.verdict, r.path))
+    found = []
+    for n in sorted({host.count(".") + 1 for host in by_host}):
+        known = [(host, fits) for host, fits in by_host.items() if host.count(".") + 1 == n]
+        found.append(f"rules_{n}")
+        table = urls.sparkSession.createDataFrame(known, f"host_{n} string, rules_{n} array<{_RULE}>")
+        urls = urls.join(F.broadcast(table) if small else table, F.substring_index("host", ".", -n) == F.col(f"host_{n}"), "left").drop(f"host_{n}")
+    none = F.array().cast(f"array<{_RULE}>")
+    fitting = F.filter(F.concat(none, *(F.coalesce(c, none) for c in found)), lambda r: F.startswith(F.col("path"), r["path"]))
+    best = urls.withColumn("best", F.array_max(fitting)).drop(*found)
+    return best.withColumns({"rule": F.col("best.rule"), "ruled": F.col("best.verdict")}).drop("best")
 
 
 def spread(seeds: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
@@ -105,8 +119,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     """
     work = Workspace(pages.sparkSession, "host-trust")
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = work.save(_best_rules(urls, rules), "ruled")
-    judged = urls.join(ruled, ["host", "path"], "left")
+    judged = with_rules(urls, rules)
 
     of = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     shares = judged.where("host <> ''").groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from fareway.llm.host_trust import UrlRule, judge_urls, spread
+from fareway.llm.host_trust import UrlRule, host_of, judge_urls, path_of, spread, with_rules
 from fareway.llm.tasks import URL_RULES, url_verdicts
 from fareway.llm.workspace import Workspace
 from tests.llm.plain import LOWER
@@ -32,6 +33,17 @@ def test_rules_match_a_plain_reading(spark, data_root):
     assert all((r.host, r.path, r.rule) == _plain_rule(urls[r.page_id], URL_RULES)[:3] for r in rows)
 
 
+def test_rules_are_applied_where_urls_are_read(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("page_id", "url", F.lit(None).cast("string").alias("html"))
+    rules = [*URL_RULES, UrlRule("block", "a.b.example.org", "/"), UrlRule("allow", "example.org", "/es/x"), UrlRule("block", "example.org", "/es/x")]
+    plan = with_rules(pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Python" not in plan
+    urls = ["http://x.a.b.example.org/es/x", "http://b.example.org/es/xy", "http://a.b.example.org.net/", "http://org.org/"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("html", F.lit(None)), rules).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found} == {i: (*(p := _plain_rule(u, rules))[:3], p[3] or "allow") for i, u in enumerate(urls)}
+    assert {r.rule for r in judge_urls(pages, []).collect()} == {None}
+
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     rules = [UrlRule("block", "bad.test", "/"), UrlRule("allow", "good.test", "/")]
     link = '<a class=x HREF="https://{}/p">x</a><a href="/own">y</a>'.format
