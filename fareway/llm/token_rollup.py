@@ -58,7 +58,8 @@ class TokenRollup:
     moment that a marker with its name and that folder exists. An attempt that
     fails leaves rows that no marker names, and nobody reads them. If two
     attempts at one batch finish at once, both have markers, and the totals
-    read the first by name only.
+    read the first by name only. ``fold`` sums up what is committed, so that
+    totals don't read every batch since the first.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -66,11 +67,14 @@ class TokenRollup:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _names(self, kind: str) -> list[str]:
+        """The markers of one kind, sorted."""
+        markers = self._path(f"{self.root}/{kind}")
+        return sorted(s.getPath().getName() for s in self._files.listStatus(markers)) if self._files.exists(markers) else []
+
     def committed(self) -> dict[str, str]:
         """The folder of each committed batch."""
-        markers = self._path(f"{self.root}/commits")
-        names = [s.getPath().getName() for s in self._files.listStatus(markers)] if self._files.exists(markers) else []
-        return {batch: folder for batch, folder in (n.rsplit("~", 1) for n in sorted(names, reverse=True))}
+        return {batch: folder for batch, folder in (n.rsplit("~", 1) for n in reversed(self._names("commits")))}
 
     def commit(self, batch: str, difference: DataFrame) -> bool:
         """Add a batch of ``changes``; False, and nothing happens, if a batch of that name is committed already."""
@@ -81,9 +85,32 @@ class TokenRollup:
         self._files.mkdirs(self._path(f"{self.root}/commits/{batch}~{folder}"))
         return True
 
-    def totals(self) -> DataFrame:
-        """``(source, lang, tokenizer, docs, tokens)`` over all batches; keys without documents are left out."""
-        folders = [f"{self.root}/batches/{f}" for f in self.committed().values()]
-        rows = self.spark.read.schema(TOTALS).parquet(*folders) if folders else self.spark.createDataFrame([], TOTALS)
+    def fold(self) -> None:
+        """Store the sums of all batches committed so far; totals then read these and the batches that follow.
+
+        The batches stay known, so none can be committed again. A fold that fails
+        or runs beside another changes no total.
+        """
+        batches = self.committed()
+        folder = uuid.uuid4().hex
+        self._sums(batches).write.parquet(f"{self.root}/batches/{folder}")
+        names = self.spark.createDataFrame([(b,) for b in batches], "batch string")
+        names.write.parquet(f"{self.root}/folded/{folder}")
+        # The last by name covers the most batches.
+        self._files.mkdirs(self._path(f"{self.root}/folds/{len(batches):012d}~{folder}"))
+
+    def _sums(self, batches: dict[str, str]) -> DataFrame:
+        """Totals over the latest fold and those of ``batches`` that it doesn't hold."""
+        folders = []
+        if folds := self._names("folds"):
+            folders = [folds[-1].split("~")[1]]
+            held = {r.batch for r in self.spark.read.schema("batch string").parquet(f"{self.root}/folded/{folders[0]}").collect()}
+            batches = {b: f for b, f in batches.items() if b not in held}
+        paths = [f"{self.root}/batches/{f}" for f in [*folders, *batches.values()]]
+        rows = self.spark.read.schema(TOTALS).parquet(*paths) if paths else self.spark.createDataFrame([], TOTALS)
         sums = rows.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
         return sums.where("docs <> 0 or tokens <> 0")
+
+    def totals(self) -> DataFrame:
+        """``(source, lang, tokenizer, docs, tokens)`` over all batches; keys without documents are left out."""
+        return self._sums(self.committed())

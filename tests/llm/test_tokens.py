@@ -71,6 +71,27 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     assert totals() == {("s", "en", "v1"): (1, 0), ("s", "en", "v2"): (1, 9)}
 
 
+def test_folded_batches_count_once_and_are_read_no_more(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "s", "en", "v1", 5), (2, None, "en", "v1", None)], "doc_id long, source string, lang string, tokenizer string, n_tokens long")
+    rollup = TokenRollup(spark, f"file://{tmp_path}")
+    totals = lambda: {(r.source, r.lang): (r.docs, r.tokens) for r in rollup.totals().collect()}
+    rollup.fold()
+    assert totals() == {}
+    for day in range(3):
+        assert rollup.commit(f"day-{day}", changes(inserted=rows))
+    before = totals()
+    assert before == {("s", "en"): (3, 15), (None, "en"): (3, 0)}
+    rollup.fold()
+    read = {name.split("/")[-2] for name in rollup.totals().inputFiles()}
+    assert totals() == before and len(read) == 1
+    # Another attempt at a folded batch, finished late, has a marker too.
+    (tmp_path / "commits" / "day-0~0").mkdir()
+    assert not rollup.commit("day-1", changes(inserted=rows)) and totals() == before
+    assert rollup.commit("day-3", changes(deleted=rows))
+    rollup.fold()
+    assert totals() == {("s", "en"): (2, 10), (None, "en"): (2, 0)}
+
+
 def test_totals_of_the_tables_match_a_fresh_count(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rejected = {r.doc_id for r in spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1 or quality = 0").collect()}
