@@ -8,7 +8,7 @@ weights, as the published dashboard does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.columns import (
@@ -155,14 +155,48 @@ def speed_by_weekday(daily: DataFrame) -> DataFrame:
     )
 
 
+_TRIP_MEASURES = ["speed_mph", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount"]
+
+
+def _tip_share() -> Column:
+    return F.try_divide(F.col("tip_amount"), F.col("fare_amount"))
+
+
+def trip_sums(facts: DataFrame) -> DataFrame:
+    """The trip facts added up per pickup hour, payment code and party size.
+
+    ``trips`` counts them. Each measure has its sum under its own name and the
+    number of trips that have it under ``<name>_n``. The reports on speed by
+    hour, payment, card tips and party size read these rows as well as the facts.
+    """
+    measures = {name: F.col(name) for name in _TRIP_MEASURES} | {"tip_share": _tip_share()}
+    sums = [part for name, c in measures.items() for part in (F.sum(c).alias(name), F.count(c).alias(f"{name}_n"))]
+    return facts.groupBy("pickup_hour", "payment_type", "passenger_count").agg(F.count(F.lit(1)).alias("trips"), *sums)
+
+
+def _mean(trips: DataFrame, name: str) -> Column:
+    """A measure's mean per trip, over trip facts or their sums."""
+    if "trips" in trips.columns:
+        return F.try_divide(F.sum(name), F.sum(f"{name}_n"))
+    return F.avg(_tip_share() if name == "tip_share" else name)
+
+
+def _count(trips: DataFrame, which: Column | None = None) -> Column:
+    """How many trips there are, or how many of one kind, over trip facts or their sums."""
+    which = F.lit(True) if which is None else which
+    if "trips" in trips.columns:
+        return F.sum(F.when(which, F.col("trips")).otherwise(0))
+    return F.count_if(which)
+
+
 def speed_by_hour(facts: DataFrame) -> DataFrame:
     """Per-trip mean speed, distance and duration per pickup hour."""
     return (
         facts.groupBy("pickup_hour")
         .agg(
-            round_half_away(F.avg("speed_mph"), 1).alias("avg_speed_mph"),
-            round_half_away(F.avg("trip_distance"), 2).alias("avg_distance_mi"),
-            round_half_away(F.avg("trip_duration_minutes"), 1).alias("avg_duration_min"),
+            round_half_away(_mean(facts, "speed_mph"), 1).alias("avg_speed_mph"),
+            round_half_away(_mean(facts, "trip_distance"), 2).alias("avg_distance_mi"),
+            round_half_away(_mean(facts, "trip_duration_minutes"), 1).alias("avg_duration_min"),
         )
         .orderBy("pickup_hour")
     )
@@ -186,10 +220,6 @@ def fastest_hours(by_hour: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def _tip_share():
-    return F.avg(F.try_divide(F.col("tip_amount"), F.col("fare_amount"))) * F.lit(100)
-
-
 def payment_summary(facts: DataFrame) -> DataFrame:
     """Per payment code: trips, mean tip, fare and total, and tip percent.
 
@@ -198,11 +228,11 @@ def payment_summary(facts: DataFrame) -> DataFrame:
     return (
         facts.groupBy("payment_type")
         .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            round_half_away(F.avg("tip_amount"), 2).alias("avg_tip"),
-            round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
-            round_half_away(F.avg("total_amount"), 2).alias("avg_total"),
-            round_half_away(_tip_share(), 1).alias("tip_pct"),
+            _count(facts).alias("trip_count"),
+            round_half_away(_mean(facts, "tip_amount"), 2).alias("avg_tip"),
+            round_half_away(_mean(facts, "fare_amount"), 2).alias("avg_fare"),
+            round_half_away(_mean(facts, "total_amount"), 2).alias("avg_total"),
+            round_half_away(_mean(facts, "tip_share") * 100, 1).alias("tip_pct"),
         )
         .orderBy(F.col("trip_count").desc(), F.col("payment_type").asc_nulls_last())
         .select(
@@ -223,9 +253,9 @@ def card_tips_by_hour(facts: DataFrame, card_code: int = 1) -> DataFrame:
         facts.where(F.col("payment_type") == card_code)
         .groupBy("pickup_hour")
         .agg(
-            round_half_away(F.avg("tip_amount"), 2).alias("avg_tip"),
-            round_half_away(_tip_share(), 1).alias("tip_pct"),
-            F.count(F.lit(1)).alias("trip_count"),
+            round_half_away(_mean(facts, "tip_amount"), 2).alias("avg_tip"),
+            round_half_away(_mean(facts, "tip_share") * 100, 1).alias("tip_pct"),
+            _count(facts).alias("trip_count"),
         )
         .orderBy("pickup_hour")
     )
@@ -236,11 +266,11 @@ def passenger_summary(facts: DataFrame) -> DataFrame:
     return (
         facts.groupBy("passenger_count")
         .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
-            round_half_away(F.avg("trip_distance"), 2).alias("avg_distance"),
-            round_half_away(F.avg("trip_duration_minutes"), 1).alias("avg_duration"),
-            round_half_away(F.avg("tip_amount"), 2).alias("avg_tip"),
+            _count(facts).alias("trip_count"),
+            round_half_away(_mean(facts, "fare_amount"), 2).alias("avg_fare"),
+            round_half_away(_mean(facts, "trip_distance"), 2).alias("avg_distance"),
+            round_half_away(_mean(facts, "trip_duration_minutes"), 1).alias("avg_duration"),
+            round_half_away(_mean(facts, "tip_amount"), 2).alias("avg_tip"),
         )
         .orderBy("passenger_count")
     )
@@ -251,7 +281,7 @@ def solo_vs_group(facts: DataFrame) -> DataFrame:
     pc = F.col("passenger_count")
     return (
         facts.groupBy("pickup_hour")
-        .agg(F.count_if(pc == 1).alias("solo_trips"), F.count_if(pc >= 2).alias("group_trips"))
+        .agg(_count(facts, pc == 1).alias("solo_trips"), _count(facts, pc >= 2).alias("group_trips"))
         .orderBy("pickup_hour")
     )
 
@@ -269,7 +299,7 @@ def tips_by_pickup_location(facts: DataFrame, card_code: int = 1) -> DataFrame:
             F.count(F.lit(1)).alias("trip_count"),
             round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
             round_half_away(F.avg("tip_amount"), 2).alias("avg_tip"),
-            round_half_away(_tip_share(), 1).alias("tip_pct"),
+            round_half_away(F.avg(_tip_share()) * 100, 1).alias("tip_pct"),
         )
         .orderBy("PULocationID")
     )

@@ -43,9 +43,10 @@ ROW_KEYS = {
 
 
 def store_marts(clean: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Write the trip facts, the daily summary and the peak hours; return them as read back.
+    """Write the trip facts and the marts that reports read; return these marts as read back.
 
-    The clean trips are read once; both summaries come from the stored facts.
+    The clean trips are read once. The stored facts are read twice, for the
+    hourly statistics and for the sums that stand in for them in the reports per trip.
     """
 
     def stored(df: DataFrame, table: str) -> DataFrame:
@@ -55,7 +56,7 @@ def store_marts(clean: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     facts = stored(trip_facts(clean), "fct_trips")
     hourly = hourly_stats(staged_trips(facts)).checkpoint(eager=True)
     return {
-        "facts": facts,
+        "facts": stored(reports.trip_sums(facts), "trip_sums"),
         "daily": stored(daily_summary(hourly), "fct_daily_summary"),
         "peaks": stored(peak_hours(hourly_demand(hourly)), "fct_peak_hours"),
     }

@@ -135,3 +135,17 @@ def test_trip_length_bands_split_at_band_edges(spark):
         ("2023-02", "10 mi and over", 2, 40.0, 55.0, round(110.0 / 35.0, 2)),
         ("2023-03", "3-10 mi", 1, 100.0, 20.0, 5.0),
     ]
+
+
+def test_reports_read_sums_of_trips_as_they_read_the_trips(spark):
+    rows = [
+        trip(payment_type=code, passenger_count=party, tip_amount=tip, fare_amount=fare, tpep_pickup_datetime=T(2023, 2, 6, hour), tpep_dropoff_datetime=T(2023, 2, 6, hour, 20))
+        for code, party, tip, fare, hour in [(1, 1.0, 2.0, 10.0, 8), (1, 2.0, None, 20.0, 8), (1, 1.0, 5.0, 40.0, 9), (2, 3.0, 0.0, 8.0, 9), (None, 1.0, 1.0, 16.0, 9), (6, 6.0, float("nan"), 4.0, 10)]
+    ]
+    facts, _, _ = _marts(spark, rows)
+    sums = reports.trip_sums(facts)
+    assert sums.agg(cleaning.F.sum("trips")).first()[0] == facts.count() == len(rows)
+    for report in (reports.speed_by_hour, reports.payment_summary, reports.card_tips_by_hour, reports.passenger_summary, reports.solo_vs_group):
+        # Compared as text, since NaN differs from itself.
+        assert list(map(str, report(sums).collect())) == list(map(str, report(facts).collect()))
+        assert report(sums).columns == report(facts).columns
