@@ -12,7 +12,7 @@ from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange, clean_trips
 from fareway.operators.quality import RAW_RULES, Rule, raw_file_validation
 from fareway.operators.summaries import HOUR_KEYS, hourly_summary
 from fareway.plans.bronze import PARTITION_KEYS, add_lineage
-from fareway.plans.lake import read_if_exists
+from fareway.plans.lake import read_if_exists, session_setting
 from fareway.schema import TRIP_FILE_GLOB
 from fareway.streaming.sources import landed_stream
 
@@ -94,6 +94,11 @@ SUMMARY_COLUMNS = HOUR_KEYS + [
 ]
 
 
+# The summary stays small however many trips there are, and every batch runs a
+# task for each of its partitions, so their number must not follow the input's.
+SUMMARY_PARTITIONS = 8
+
+
 def _upsert_months(spark: SparkSession, summary_path: str, updated: DataFrame) -> None:
     """Replace the rows of ``updated``'s keys in the stored summary.
 
@@ -147,12 +152,13 @@ def stream_hourly_summary(
         finally:
             updated.unpersist()
 
-    _run(
-        hourly_summary(clean)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
+    with session_setting(spark, "spark.sql.shuffle.partitions", SUMMARY_PARTITIONS):
+        _run(
+            hourly_summary(clean)
+            .writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint)
+        )
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:

@@ -112,3 +112,16 @@ def test_a_file_in_parts_is_one_file(spark, tmp_path):
     jobs.stream_bronze(spark, layouts, bronze, str(tmp_path / "ckpt2"), max_files_per_trigger=1)
     rows = spark.read.parquet(bronze).where(F.col("file_name") == f"{name}.parquet")
     assert rows.count() == 30 and rows.where(~F.col("source_file").endswith(f"/{name}.parquet")).isEmpty()
+
+
+def test_summary_state_has_as_many_partitions_however_large_the_shuffles(spark, tmp_path):
+    layouts = _landing(tmp_path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        jobs.stream_hourly_summary(spark, layouts, str(tmp_path / "summary"), str(tmp_path / "ckpt"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == jobs.SUMMARY_PARTITIONS
