@@ -63,3 +63,8 @@ def test_silver_is_written_unsorted(spark, scratch, kept_open):
     _bronze(spark, lake)
     silver.load_months(spark, lake.bronze, lake.silver, [(2023, 2)])
     assert kept_open["silver"] == OPEN_PARTITIONS
+
+
+def test_bronze_is_written_unsorted(spark, scratch, kept_open):
+    _bronze(spark, Lake(scratch))
+    assert kept_open["bronze"] == OPEN_PARTITIONS
