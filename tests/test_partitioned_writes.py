@@ -9,8 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.plans import silver
 from fareway.plans.bronze import add_lineage, write_bronze
+from fareway.plans.corrections import reload_files
+from fareway.plans.gold import build_gold
 from fareway.plans.lake import OPEN_PARTITIONS, Lake, open_partitions
 from tests.rows import frame, trip
 
@@ -68,3 +71,17 @@ def test_silver_is_written_unsorted(spark, scratch, kept_open):
 def test_bronze_is_written_unsorted(spark, scratch, kept_open):
     _bronze(spark, Lake(scratch))
     assert kept_open["bronze"] == OPEN_PARTITIONS
+
+
+def _loaded(spark, lake: Lake) -> None:
+    _bronze(spark, lake)
+    silver.load_full(spark, lake.bronze, lake.silver, lake.load_marks, DEFAULT_RANGE)
+    build_gold(spark, silver.read_silver(spark, lake.silver), lake)
+
+
+def test_corrected_months_are_written_unsorted(spark, scratch, kept_open):
+    lake = Lake(scratch)
+    _loaded(spark, lake)
+    kept_open.clear()
+    reload_files(spark, lake, frame(spark, [trip()]).withColumn("source_file", F.lit(FILE)), [FILE])
+    assert {kept_open[table] for table in ("bronze", "silver", "fct_trips")} == {OPEN_PARTITIONS}
