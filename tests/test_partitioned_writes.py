@@ -79,6 +79,11 @@ def _loaded(spark, lake: Lake) -> None:
     build_gold(spark, silver.read_silver(spark, lake.silver), lake)
 
 
+def test_gold_is_written_unsorted(spark, scratch, kept_open):
+    _loaded(spark, Lake(scratch))
+    assert kept_open["fct_trips"] == OPEN_PARTITIONS
+
+
 def test_corrected_months_are_written_unsorted(spark, scratch, kept_open):
     lake = Lake(scratch)
     _loaded(spark, lake)
