@@ -12,7 +12,7 @@ from fareway.operators.cleaning import DEFAULT_RANGE, LoadRange, clean_trips
 from fareway.operators.quality import RAW_RULES, Rule, raw_file_validation
 from fareway.operators.summaries import HOUR_KEYS, hourly_summary
 from fareway.plans.bronze import PARTITION_KEYS, add_lineage
-from fareway.plans.lake import read_if_exists, session_setting
+from fareway.plans.lake import open_partitions, read_if_exists, session_setting
 from fareway.schema import TRIP_FILE_GLOB
 from fareway.streaming.sources import landed_stream
 
@@ -41,13 +41,14 @@ def stream_bronze(
     source offsets, so a stop at any point neither loses nor repeats a file.
     """
     rows = add_lineage(landed_stream(spark, layouts, pattern, max_files_per_trigger))
-    _run(
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", bronze_path)
-        .partitionBy(*PARTITION_KEYS)
-        .outputMode("append")
-    )
+    with open_partitions(spark):
+        _run(
+            rows.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .option("path", bronze_path)
+            .partitionBy(*PARTITION_KEYS)
+            .outputMode("append")
+        )
 
 
 def stream_validation(

@@ -15,6 +15,8 @@ from fareway.plans.bronze import add_lineage, write_bronze
 from fareway.plans.corrections import reload_files
 from fareway.plans.gold import build_gold
 from fareway.plans.lake import OPEN_PARTITIONS, Lake, open_partitions
+from fareway.schema import LAYOUT_2023
+from fareway.streaming import jobs
 from tests.rows import frame, trip
 
 FILE = "yellow_tripdata_2023-02.parquet"
@@ -90,3 +92,11 @@ def test_corrected_months_are_written_unsorted(spark, scratch, kept_open):
     kept_open.clear()
     reload_files(spark, lake, frame(spark, [trip()]).withColumn("source_file", F.lit(FILE)), [FILE])
     assert {kept_open[table] for table in ("bronze", "silver", "fct_trips")} == {OPEN_PARTITIONS}
+
+
+def test_streamed_bronze_is_written_unsorted(spark, scratch, kept_open):
+    landing = f"{scratch}/landing"
+    frame(spark, [trip()]).select(*[c for c in LAYOUT_2023.names if c != "file_name"]).coalesce(1).write.parquet(landing)
+    jobs.stream_bronze(spark, [(landing, LAYOUT_2023)], f"{scratch}/bronze", f"{scratch}/ckpt", pattern="*.parquet")
+    assert kept_open[""] == OPEN_PARTITIONS
+    assert spark.read.parquet(f"{scratch}/bronze").count() == 1
