@@ -64,6 +64,22 @@ def test_corrected_rows_replace_a_files_rows_in_every_layer(spark, scratch):
     assert reload_files(spark, lake, corrected, []).count() == 0
 
 
+def test_corrected_rows_are_made_once(spark, scratch):
+    lake, made = Lake(scratch), spark.sparkContext.accumulator(0)
+    landed = lambda rows: frame(spark, rows).withColumn("source_file", F.lit("made up"))
+    write_bronze(add_lineage(landed([_trip(3, 3), _trip(3, 2), _trip(4, 4)])), lake.bronze)
+
+    @F.udf("double")
+    def counted(fare):
+        made.add(1)
+        return fare
+
+    corrected = landed([_trip(3, 3, 50.0), _trip(3, 2), _trip(3, None)]).withColumn("fare_amount", counted.asNondeterministic()("fare_amount"))
+    reload_files(spark, lake, corrected, ["yellow_tripdata_2023-03.parquet"])
+    assert made.value == 3
+    assert sorted(r.fare_amount for r in read_bronze(spark, lake.bronze).collect()) == [20.0, 20.0, 20.0, 50.0]
+
+
 def test_a_new_file_leaves_loaded_months_alone(spark, scratch, monkeypatch):
     lake, judge, judged = Lake(f"{scratch}/lake"), refresh.quality.raw_file_validation, []
 
