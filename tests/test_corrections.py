@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fareway.operators.cleaning import DEFAULT_RANGE
 from fareway.plans import refresh, silver
 from fareway.plans.bronze import add_lineage, read_bronze, write_bronze
 from fareway.plans.corrections import reload_files
 from fareway.plans.gold import build_gold
-from fareway.plans.lake import Lake
+from fareway.plans.lake import Lake, greatest_value
 from fareway.schema import SOURCE_SCHEMA
 from tests.rows import frame, trip
 
@@ -80,6 +81,19 @@ def test_corrected_rows_are_made_once(spark, scratch):
     assert sorted(r.fare_amount for r in read_bronze(spark, lake.bronze).collect()) == [20.0, 20.0, 20.0, 50.0]
 
 
+def test_the_greatest_key_comes_from_the_footers(spark, scratch, monkeypatch):
+    path, plans, first = f"{scratch}/facts", [], DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda df: plans.append(df._jdf.queryExecution().toString()) or first(df))
+    keys = spark.range(7, 30).withColumn("pickup_month", F.when(F.col("id") % 3 > 0, F.col("id") % 3))
+    keys.write.partitionBy("pickup_month").parquet(path)
+    keys.where("id < 0").drop("pickup_month").write.parquet(f"{path}/pickup_month=5")
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    assert greatest_value(spark, path, "id") == 29
+    assert "PushedAggregation: [MAX(id)]" in plans[0]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+    assert greatest_value(spark, f"{path}/pickup_month=5", "id") is None
+
+
 def test_a_new_file_leaves_loaded_months_alone(spark, scratch, monkeypatch):
     lake, judge, judged = Lake(f"{scratch}/lake"), refresh.quality.raw_file_validation, []
 
