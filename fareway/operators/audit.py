double_reported_trips: prepare the trips once for both sides of the join

Symptom: Pairing trips of two vendors shuffled 888 MB over 0.1 GB of trips, and read all trips twice.
Evidence: The two sides of the self-join were built differently, so Spark read, deduplicated and shuffled the trips for each. One side also sent every trip to two stretches of time.
Fix: Both sides are the same rows, which Spark shuffles once. A trip stands in its own stretch and, near the start of that, in the one before; a pair counts in the stretch of its earlier pickup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 611 s, shuffle 8.99 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 0.96 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4100 -> 2731 s, shuffle 53.97 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 11.51 -> 5.75 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 987 -> 671 s, shuffle 8.93 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.96 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -80,27 +80,24 @@ def double_reported_trips(clean: DataFrame, max_gap_seconds: int = MAX_GAP_SECON
     Route and vendors aside, both pickups and both dropoffs lie at most
     ``max_gap_seconds`` apart. Exact repeats count as one trip, and a trip that
     matches several others is in a pair with each. Trips meet by route and
-    stretch of time: one side stands in the stretch of its pickup, the other in
-    every stretch within reach. So a busy route is many small groups, and no
-    pair is found twice.
+    stretch of time: each stands in the stretch of its pickup, and in the one
+    before if that is within reach. A pair counts in the stretch of its earlier
+    pickup, so none is found twice, and a busy route is many small groups. Both
+    sides of the join are the same rows, which Spark then deals out only once.
     """
-    trips = clean.select(*SOURCE_COLUMNS).distinct()
-    stretch = max(1, 2 * max_gap_seconds)
+    stretch = max(1, 4 * max_gap_seconds)
+    place = lambda second: F.floor(second / stretch)
     second = epoch_seconds("tpep_pickup_datetime")
-
-    def side(suffix: str) -> DataFrame:
-        kept = {
-            "VendorID": "vendor", "tpep_pickup_datetime": "pickup", "tpep_dropoff_datetime": "dropoff",
-            "trip_distance": "distance", "total_amount": "total",
-        }
-        return trips.select(*ROUTE, *(F.col(c).alias(f"{name}_{suffix}") for c, name in kept.items()), second.alias("second"))
-
-    place = lambda c: F.floor(c / stretch)
-    a = side("a").withColumn("stretch", place(F.col("second"))).drop("second")
-    reach = F.sequence(place(F.col("second") - max_gap_seconds), place(F.col("second") + max_gap_seconds))
-    b = side("b").withColumn("stretch", F.explode(reach)).drop("second")
+    kept = {
+        "VendorID": "vendor", "tpep_pickup_datetime": "pickup", "tpep_dropoff_datetime": "dropoff",
+        "trip_distance": "distance", "total_amount": "total",
+    }
+    reach = F.sequence(place(second - max_gap_seconds), place(second))
+    trips = clean.select(*SOURCE_COLUMNS).distinct().select(*ROUTE, *kept, F.explode(reach).alias("stretch"))
+    a, b = (trips.withColumnsRenamed({c: f"{name}_{side}" for c, name in kept.items()}) for side in "ab")
     gap = F.make_dt_interval(secs=F.lit(max_gap_seconds))
     near = [F.col(f"{end}_b").between(F.col(f"{end}_a") - gap, F.col(f"{end}_a") + gap) for end in ("pickup", "dropoff")]
-    return a.join(b, [*ROUTE, "stretch"]).where(F.col("vendor_a") < F.col("vendor_b")).where(near[0] & near[1]).select(
+    counts_here = place(epoch_seconds(F.least("pickup_a", "pickup_b"))) == F.col("stretch")
+    return a.join(b, [*ROUTE, "stretch"]).where(F.col("vendor_a") < F.col("vendor_b")).where(near[0] & near[1] & counts_here).select(
         *ROUTE, *(f"{name}_{s}" for name in ("vendor", "pickup", "dropoff", "distance", "total") for s in "ab")
     )

@@ -91,6 +91,20 @@ def test_trips_of_two_vendors_at_the_edge_of_the_gap(spark):
     assert pairs == [(1, 2, 0, 1), (1, 2, 120, 0), (1, 2, 120.5, 1), (2, 6, 0, -119.5)]
 
 
+def test_two_vendors_trips_are_read_once_and_paired_once(spark, scratch):
+    start, second = _at("2023-02-06 08:00:00"), dt.timedelta(seconds=1)
+    # Two vendors' trips all through twenty minutes, some of them landed twice, and some without a route.
+    at = lambda s, vendor, **other: trip(
+        VendorID=vendor, tpep_pickup_datetime=start + s * second, tpep_dropoff_datetime=start + (1200 + s) * second, **other
+    )
+    times = [(37 * i, 1 + i % 2) for i in range(32)]
+    frame(spark, [*(at(*t) for t in times + times[:5]), *(at(s, v, PULocationID=None) for s, v in times[:4])]).write.parquet(f"{scratch}/trips")
+    found = double_reported_trips(clean_trips(spark.read.parquet(f"{scratch}/trips")))
+    pairs = sorted(((r.pickup_a - start) / second, (r.pickup_b - start) / second) for r in found.collect())
+    assert pairs == sorted((a, b) for a, v in times for b, w in times if v < w and abs(a - b) <= 120)
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fares_without_a_location_are_judged_too(spark):
     rows = [trip(PULocationID=None, fare_amount=10.0 + i % 3) for i in range(20)] + [trip(PULocationID=None, fare_amount=90.0)]
     assert [(r.PULocationID, r.fare_amount, r.route_trips) for r in fare_audit(clean_trips(frame(spark, rows))).collect()] == [(None, 90.0, 21)]
