@@ -179,6 +179,30 @@ def test_a_stopped_load_goes_on_with_uncommitted_months(spark, data_root, scratc
     assert _rows(silver.read_silver(spark, lake.silver)) == _rows(silver.read_silver(spark, full.silver))
 
 
+def test_a_full_load_takes_its_months_from_the_hours(spark, scratch, monkeypatch):
+    lake, plans, pending = Lake(scratch), [], silver.wm.pending_months
+
+    def land(name: str, *rows: dict) -> None:
+        _write_layout(f"{scratch}/{name}.parquet", [_made_up_trip(**r) for r in rows], LAYOUT_2023)
+        ingest_bronze(spark, [(f"{scratch}/{name}.parquet", LAYOUT_2023)], lake.bronze)
+
+    in_month = lambda m: {"tpep_pickup_datetime": T(2023, m, 6, 8), "tpep_dropoff_datetime": T(2023, m, 6, 8, 30)}
+    land("first", in_month(3), in_month(4))
+    silver.load_months(spark, lake.bronze, lake.silver, [(2023, 3), (2023, 4)])
+    land("second", in_month(2), {**in_month(3), "fare_amount": -1.0}, {"tpep_pickup_datetime": None}, in_month(6))
+
+    def spied(months, *args):
+        plans.append(months._jdf.queryExecution().executedPlan().toString())
+        return pending(months, *args)
+
+    monkeypatch.setattr(silver.wm, "pending_months", spied)
+    loads = silver.load_full(spark, lake.bronze, lake.silver, lake.load_marks, LoadRange((2023, 1), (2023, 5)))
+    assert [(x.month, x.raw_rows, x.clean_rows) for x in loads] == [(2, 1, 1), (3, 1, 0)]
+    # March has no clean trip left; April has no bronze rows, so it stays as it was.
+    assert sorted(r.pickup_month for r in silver.read_silver(spark, lake.silver).collect()) == [2, 4]
+    assert len(plans) == 1 and "FileScan" not in plans[0]
+
+
 def test_late_months_replace_what_silver_held(spark, data_root, scratch):
     data, lake = f"{data_root}/sf0.01", Lake(scratch)
     layers.silver_full_load(spark, data, lake=lake)
